@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import dedup, quality, summary, timeseries
+from skyledger.operators import dedup, places, quality, summary, timeseries
 from skyledger.schemas import API_RESPONSES_SCHEMA, RAW_SCHEMA
 from skyledger.sources import payloads
 from skyledger.sources.tables import broadcast_if_small, scan_table
@@ -199,3 +199,29 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.flatten_payloads(api_responses(spark, data_dir))
+
+
+# --- location list ------------------------------------------------------------
+
+def plan_fetch_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.plan_fetch_batch(locations(spark, data_dir))
+
+
+def locations_never_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.locations_never_observed(locations(spark, data_dir), raw_history(spark, data_dir))
+
+
+def unknown_observed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.unknown_observed_locations(raw_history(spark, data_dir), locations(spark, data_dir))
+
+
+def nearby_locations(spark: SparkSession, data_dir: str, max_km: float = 10.0) -> DataFrame:
+    return places.nearby_locations(locations(spark, data_dir), max_km)
+
+
+def merge_duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.merge_duplicate_locations(locations(spark, data_dir), max_km=1.0)
+
+
+def location_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.kmeans_locations(spark, locations(spark, data_dir), k=8)

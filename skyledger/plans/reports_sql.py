@@ -347,8 +347,8 @@ WHERE active AND NOT EXISTS (
     AND o.location_region IS NOT DISTINCT FROM l.region)"""
 
 FETCH_PLAN_SQL = """
-SELECT lower(trim(query)) AS query_key, min(location_id) AS location_id,
-       arg_min(query, location_id) AS query
+SELECT lower(regexp_replace(query, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS query_key,
+       min(location_id) AS location_id, arg_min(query, location_id) AS query
 FROM locations WHERE active GROUP BY 1"""
 
 NEARBY_PAIRS_SQL = """
@@ -360,3 +360,17 @@ d AS (SELECT a.location_id AS id_a, b.location_id AS id_b,
                + cos(a.phi) * cos(b.phi) * pow(sin((b.lam - a.lam) / 2), 2))))) AS distance_km
       FROM p a JOIN p b ON a.location_id < b.location_id)
 SELECT * FROM d WHERE distance_km <= 10.0"""
+
+# Flattening a rebuilt body gives back the staged row's values under raw names.
+ROUNDTRIP_SQL = "WITH " + STAGED_ROWS_CTE + """
+SELECT location_name, location_country, location_region, latitude, longitude, timezone_id,
+       observation_timestamp, temperature_c AS current_temperature_celsius, weather_description,
+       humidity_pct AS humidity_percentage, wind_speed_kmh, pressure_mb,
+       precip_mm AS precipitation_mm, visibility_km, uv_index, air_quality_co, air_quality_no2,
+       air_quality_o3, air_quality_so2, air_quality_pm2_5, air_quality_pm10,
+       air_quality_us_epa_index, air_quality_gb_defra_index
+FROM staged"""
+
+PUBLISHED_STAGING_COUNT_SQL = """
+SELECT 'observations_staged' AS table_name, count(*) AS row_count
+FROM (SELECT DISTINCT location_name, observation_timestamp FROM observations_raw)"""

@@ -112,6 +112,11 @@ API_RESPONSES_SCHEMA = _struct([
     ("response_id", "bigint"), ("query", "string"), ("status_code", "int"),
     ("fetched_at", "timestamp"), ("landed_at", "timestamp"), ("payload", "string")])
 
+# Responses set aside by the ingest, with the reason they could not be loaded.
+QUARANTINE_SCHEMA = _struct([
+    ("response_id", "bigint"), ("landed_at", "timestamp"), ("status_code", "int"),
+    ("payload", "string"), ("reason", "string")])
+
 # Keys the ingest reads from a body, per object; everything else is drift.
 KNOWN_PAYLOAD_KEYS: dict[str, tuple[str, ...]] = {
     "": ("location", "current"),

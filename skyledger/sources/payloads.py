@@ -36,20 +36,36 @@ def is_complete_object(col: str = "payload") -> Column:
                       & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
-def _leaf_text(path: str) -> Column:
-    return F.try_variant_get(F.col(_V), path, "string")
+def _leaf(f: Field) -> str:
+    return f"_t_{f.raw}"
 
 
-def _leaf_variant(path: str) -> Column:
-    return F.try_variant_get(F.col(_V), path, "variant")
+_DESC_VARIANT = "_desc_variant"
+_BARRIER = "_input_partition"
+_DESC_ITEMS = "_desc_items"
 
 
-def _descriptions(path: str) -> Column:
-    return F.try_variant_get(F.col(_V), path, "array<string>")
+def with_leaves(parsed: DataFrame) -> DataFrame:
+    """Extracts every leaf of the body once: its text, and for the description
+    list also the raw variant and the list of strings.
+
+    The projection carries ``spark_partition_id()``, which is not
+    deterministic, so the optimizer does not push later filters below it; a
+    pushed filter would parse the body again for every leaf it reads.
+    """
+    desc = next(f for f in DATA_FIELDS if f.kind == "description")
+    leaves = [F.try_variant_get(F.col(_V), f.path, "string").alias(_leaf(f))
+              for f in DATA_FIELDS if f.kind != "description"]
+    leaves.append(F.try_variant_get(F.col(_V), desc.path, "variant").alias(_DESC_VARIANT))
+    leaves.append(F.spark_partition_id().alias(_BARRIER))
+    return parsed.select("*", *leaves).withColumn(
+        _DESC_ITEMS, F.try_variant_get(F.col(_DESC_VARIANT), "$", "array<string>"))
 
 
 def _typed(f: Field) -> Column:
-    text = _leaf_text(f.path)
+    if f.kind == "description":
+        return P.join_descriptions(F.col(_DESC_ITEMS))
+    text = F.col(_leaf(f))
     if f.kind == "text":
         return text
     if f.kind == "coordinate":
@@ -62,21 +78,19 @@ def _typed(f: Field) -> Column:
         return P.to_rounded_int(text)
     if f.kind == "index":
         return P.to_index(text)
-    if f.kind == "description":
-        return P.join_descriptions(_descriptions(f.path))
     raise ValueError(f.kind)
 
 
 def _problem(f: Field) -> Column | None:
-    text = _leaf_text(f.path)
+    if f.kind == "description":
+        return P.descriptions_are_bad(F.col(_DESC_VARIANT), F.col(_DESC_ITEMS))
+    text = F.col(_leaf(f))
     if f.kind == "coordinate":
         return P.coordinate_is_bad(text)
     if f.kind in ("measure", "rounded", "index"):
         return P.number_is_bad(text)
     if f.kind == "time":
         return P.local_time_is_bad(text)
-    if f.kind == "description":
-        return P.descriptions_are_bad(_leaf_variant(f.path), _descriptions(f.path))
     if f.kind == "text" and f.raw in BOUNDED_TEXT_COLUMNS:
         return P.text_too_long(text, MAX_TEXT_LENGTH)
     return None
@@ -85,7 +99,7 @@ def _problem(f: Field) -> Column | None:
 def rejection_reason(status_col: str = "status_code", payload_col: str = "payload") -> Column:
     """Why a landed response cannot be loaded, or NULL when it can.
 
-    Expects the ``_body`` column added by ``parse_payloads``.
+    Expects the columns added by ``parse_payloads`` and ``with_leaves``.
     """
     checks: list[tuple[Column, str]] = [
         (F.col(status_col).isNull() | (F.col(status_col) != 200), "http status not 200"),
@@ -96,19 +110,23 @@ def rejection_reason(status_col: str = "status_code", payload_col: str = "payloa
         bad = _problem(f)
         if bad is not None:
             checks.append((F.coalesce(bad, F.lit(False)), f"invalid {f.path[2:]}"))
-    reason = F.lit(None).cast("string")
-    for cond, text in reversed(checks):
-        reason = F.when(cond, F.lit(text)).otherwise(reason)
-    return reason
+    reason = F.coalesce(*[F.when(cond, F.lit(text)) for cond, text in checks])
+    # Referencing the barrier column keeps it, and so keeps filters on the
+    # reason above the leaf projection (see ``with_leaves``).
+    return F.when(F.col(_BARRIER) >= 0, reason)
+
+
+_HELPERS = [_V, _DESC_VARIANT, _DESC_ITEMS, _BARRIER] + [_leaf(f) for f in DATA_FIELDS
+                                               if f.kind != "description"]
 
 
 def with_rejection(responses: DataFrame) -> DataFrame:
-    """Parses bodies and adds ``reason`` (NULL for loadable responses)."""
-    return parse_payloads(responses).withColumn("reason", rejection_reason())
+    """Parses bodies, extracts leaves and adds ``reason`` (NULL for loadable responses)."""
+    return with_leaves(parse_payloads(responses)).withColumn("reason", rejection_reason())
 
 
 def flatten_columns() -> list[Column]:
-    """The 23 typed raw data columns read from ``_body``."""
+    """The 23 typed raw data columns, from the leaves of ``with_leaves``."""
     return [_typed(f).cast(f.dtype).alias(f.raw) for f in DATA_FIELDS]
 
 
@@ -129,7 +147,7 @@ def split_responses(responses: DataFrame, keep: tuple[str, ...] = ("response_id"
     """(loadable rows flattened, rejected rows with their reason) from one parse."""
     checked = with_rejection(responses)
     good = checked.where(F.col("reason").isNull()).select(*keep, *flatten_columns())
-    bad = checked.where(F.col("reason").isNotNull()).drop(_V)
+    bad = checked.where(F.col("reason").isNotNull()).drop(*_HELPERS)
     return good, bad
 
 
@@ -153,3 +171,33 @@ def unknown_keys(responses: DataFrame) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out.drop("_one")
+
+
+def build_payloads(staged: DataFrame) -> DataFrame:
+    """A service body (``payload``, with ``status_code`` 200) for each staged row.
+
+    Bodies have the service's shape: location, current and current.air_quality;
+    the local time is written 'yyyy-MM-dd HH:mm', the description is split on
+    ', ' back into its list, and NULL values are left out.
+    """
+    c = F.col
+    location = F.struct(
+        c("location_name").alias("name"), c("location_country").alias("country"),
+        c("location_region").alias("region"), c("latitude").alias("lat"),
+        c("longitude").alias("lon"), c("timezone_id").alias("timezone_id"),
+        F.date_format("observation_timestamp", "yyyy-MM-dd HH:mm").alias("localtime"))
+    air = F.struct(
+        c("air_quality_co").alias("co"), c("air_quality_no2").alias("no2"),
+        c("air_quality_o3").alias("o3"), c("air_quality_so2").alias("so2"),
+        c("air_quality_pm2_5").alias("pm2_5"), c("air_quality_pm10").alias("pm10"),
+        c("air_quality_us_epa_index").alias("us-epa-index"),
+        c("air_quality_gb_defra_index").alias("gb-defra-index"))
+    current = F.struct(
+        c("temperature_c").alias("temperature"),
+        F.split(c("weather_description"), ", ", -1).alias("weather_descriptions"),
+        c("humidity_pct").alias("humidity"), c("wind_speed_kmh").alias("wind_speed"),
+        c("pressure_mb").alias("pressure"), c("precip_mm").alias("precip"),
+        c("visibility_km").alias("visibility"), c("uv_index").alias("uv_index"),
+        air.alias("air_quality"))
+    body = F.to_json(F.struct(location.alias("location"), current.alias("current")))
+    return staged.select(body.alias("payload"), F.lit(200).alias("status_code"))
