@@ -374,3 +374,10 @@ FROM staged"""
 PUBLISHED_STAGING_COUNT_SQL = """
 SELECT 'observations_staged' AS table_name, count(*) AS row_count
 FROM (SELECT DISTINCT location_name, observation_timestamp FROM observations_raw)"""
+
+# Calls, responses and failures per UTC fetch hour over all deliveries.
+HOURLY_FETCH_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*) AS deliveries,
+       count(DISTINCT response_id) AS responses,
+       count(*) FILTER (WHERE status_code <> 200) AS failures
+FROM api_responses GROUP BY 1"""

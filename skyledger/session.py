@@ -17,6 +17,15 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # max(id) of the raw history from Parquet footers instead of a full scan
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+# Static settings for long-running streams: keep keyed state in RocksDB
+# (spills to local disk, checkpointed to shared storage) instead of the heap.
+STREAMING_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -19,19 +19,16 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-            .load(path).select("path").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a file or folder exists, asked of the Hadoop file system (no Spark job)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
 
 
 def new_version() -> str:
@@ -66,23 +63,27 @@ class AppendTable:
     read-only ``extra_locations`` that belong to the same table."""
 
     location: str
-    schema: T.StructType
+    schema: T.StructType | None = None
     extra_locations: tuple[str, ...] = field(default=())
 
     def ensure(self, spark: SparkSession) -> None:
         """Creates the table folder with an empty batch if it does not exist yet."""
-        if not _exists(spark, self.location):
+        if self.schema is not None and not _exists(spark, self.location):
             empty = spark.createDataFrame([], self.schema)
-            empty.write.mode("overwrite").parquet(f"{self.location}/batch=_init")
+            empty.write.mode("ignore").parquet(f"{self.location}/batch=_init")
 
     def read(self, spark: SparkSession) -> DataFrame:
         paths = list(self.extra_locations)
         if _exists(spark, self.location):
             paths.append(self.location)
         if not paths:
+            if self.schema is None:
+                raise FileNotFoundError(self.location)
             return spark.createDataFrame([], self.schema)
-        return (spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-                .parquet(*paths))
+        reader = spark.read.option("recursiveFileLookup", "true")
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*paths)
 
     def max_id(self, spark: SparkSession, id_col: str = "id") -> int:
         value = self.read(spark).agg(F.max(id_col)).first()[0]
@@ -91,12 +92,21 @@ class AppendTable:
     def write_batch(self, df: DataFrame, batch_key: str) -> int:
         """Writes one batch (replacing an earlier write of the same key); returns rows."""
         obs = Observation(f"append_{batch_key}_{uuid.uuid4().hex[:6]}")
-        counted = df.select(*self.schema.names).observe(obs, F.count(F.lit(1)).alias("rows"))
+        if self.schema is not None:
+            df = df.select(*self.schema.names)
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("overwrite").parquet(f"{self.location}/batch={batch_key}")
         return int(obs.get["rows"])
 
     def read_batch(self, spark: SparkSession, batch_key: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{self.location}/batch={batch_key}")
+        reader = spark.read if self.schema is None else spark.read.schema(self.schema)
+        return reader.parquet(f"{self.location}/batch={batch_key}")
+
+    def read_batches(self, spark: SparkSession, prefix: str) -> DataFrame:
+        """All batches whose key starts with ``prefix``."""
+        reader = spark.read if self.schema is None else spark.read.schema(self.schema)
+        return reader.option("recursiveFileLookup", "true").parquet(
+            f"{self.location}/batch={prefix}*")
 
 
 @dataclass(frozen=True)
