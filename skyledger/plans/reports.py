@@ -7,10 +7,12 @@ Parquet) and returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import dedup, places, quality, summary, timeseries
+from skyledger.operators import dedup, estimates, models, places, quality, summary, timeseries
 from skyledger.schemas import API_RESPONSES_SCHEMA, RAW_SCHEMA
 from skyledger.sources import payloads
 from skyledger.sources.tables import broadcast_if_small, scan_table
@@ -225,3 +227,36 @@ def merge_duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.kmeans_locations(spark, locations(spark, data_dir), k=8)
+
+
+# --- estimates and models -------------------------------------------------------
+
+SPLIT_AT = dt.datetime(2025, 10, 1)
+
+
+def approx_distinct_locations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_places_per_day(staged(spark, data_dir))
+
+
+def approx_pm25_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_pm25_quantiles(corrected(spark, data_dir))
+
+
+def approx_top_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_terms(staged(spark, data_dir), k=20)
+
+
+def sigma_clipped_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sigma_clipped_temperature(staged(spark, data_dir), sigmas=3.0)
+
+
+def predict_epa_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_epa_index(staged(spark, data_dir), SPLIT_AT)
+
+
+def forecast_next_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.forecast_next_day_temperature(staged(spark, data_dir), SPLIT_AT.date())
+
+
+def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.reading_anomaly_scores(staged(spark, data_dir))
