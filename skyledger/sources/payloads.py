@@ -120,9 +120,25 @@ _HELPERS = [_V, _DESC_VARIANT, _DESC_ITEMS, _BARRIER] + [_leaf(f) for f in DATA_
                                                if f.kind != "description"]
 
 
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Round-robin repartitions a batch input that arrives in fewer splits than cores.
+
+    Parsing bodies is CPU-bound and costs far more than moving them once; an
+    input already split at least as finely as the cluster's parallelism is
+    left alone, so large inputs pay no extra shuffle.
+    """
+    if responses.isStreaming:
+        return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores)
+
+
 def with_rejection(responses: DataFrame) -> DataFrame:
     """Parses bodies, extracts leaves and adds ``reason`` (NULL for loadable responses)."""
-    return with_leaves(parse_payloads(responses)).withColumn("reason", rejection_reason())
+    spread = spread_for_parsing(responses)
+    return with_leaves(parse_payloads(spread)).withColumn("reason", rejection_reason())
 
 
 def flatten_columns() -> list[Column]:
