@@ -1,7 +1,7 @@
 """Approximate and robust statistics over staged readings.
 
-The approximate reports use Spark's mergeable sketches (HyperLogLog++,
-Greenwald-Khanna quantiles, frequent items), which aggregate partially on
+The approximate reports use Spark's mergeable sketches (HLL, Greenwald-Khanna
+quantiles, frequent items), which aggregate partially on
 each executor, so memory per group stays fixed however large a group gets.
 """
 
@@ -14,12 +14,18 @@ from skyledger.operators.quality import description_terms
 from skyledger.schemas import PLACE_KEY
 
 
-def approx_distinct_places_per_day(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct place names per observation date (relative std. error ``rsd``)."""
+def approx_distinct_places_per_day(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct place names per observation date.
+
+    Uses the HLL sketch aggregate, which keeps exact hashes while a group is
+    small and switches to 2^``lg_config_k`` registers (about 0.8% relative
+    error at 14) as it grows.
+    """
     rows = staged.where(F.col("location_name").isNotNull()
                         & F.col("observation_timestamp").isNotNull())
+    sketch = F.hll_sketch_agg("location_name", lg_config_k)
     return rows.groupBy(F.to_date("observation_timestamp").alias("obs_date")).agg(
-        F.approx_count_distinct("location_name", rsd=rsd).alias("places"))
+        F.hll_sketch_estimate(sketch).alias("places"))
 
 
 def approx_pm25_quantiles(corrected: DataFrame, accuracy: int = 10_000) -> DataFrame:
