@@ -1,4 +1,4 @@
-"""Reference SQL for the batch reports, written for DuckDB over the same tables.
+"""SQL statements of what the batch reports return, written for DuckDB.
 
 Each constant states what a report in ``reports.py`` returns, in plain SQL
 over views named ``observations_raw``, ``api_responses``, ``locations`` and

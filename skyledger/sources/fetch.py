@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import API_RESPONSES_SCHEMA
 
-DEFAULT_BASE_URL = "https://api.weatherstack.com/current"
 TIMEOUT_SECONDS = 15
 # Status recorded when no HTTP answer arrived (timeout, refused connection).
 NO_ANSWER_STATUS = 0
@@ -65,7 +64,7 @@ def _caller(api_key: str, base_url: str, params: dict | None, headers: dict | No
 
 
 def fetch_observations(plan: DataFrame, landing_dir: str, api_key: str, batch_key: str,
-                       base_url: str = DEFAULT_BASE_URL, params: dict | None = None,
+                       base_url: str, params: dict | None = None,
                        headers: dict | None = None, transport: Transport | None = None,
                        parallelism: int = 8) -> DataFrame:
     """Fetches every (location_id, query) of ``plan`` once and lands the answers.

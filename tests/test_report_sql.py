@@ -1,4 +1,4 @@
-"""Each batch report equals its reference SQL run by DuckDB over the same tables."""
+"""Each batch report equals its SQL statement run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -68,6 +68,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, folder, con, name):
+def test_report_matches_its_sql(spark, folder, con, name):
     fn, query = CASES[name]
     assert_matches_sql(fn(spark, folder), con, query)
