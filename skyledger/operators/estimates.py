@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.quality import description_terms
 from skyledger.schemas import PLACE_KEY
+from skyledger.sources.tables import broadcast_if_small
+
+# Per-place statistics are broadcast to the readings only below this size;
+# above it the join shuffles and adaptive execution splits skewed places.
+STATS_BROADCAST_MAX_ROWS = 200_000
 
 
 def approx_distinct_places_per_day(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -73,7 +78,9 @@ def sigma_clipped_temperature(staged: DataFrame, sigmas: float = 3.0,
         stats = current.groupBy(*PLACE_KEY).agg(
             F.avg("x").alias("_m"), F.stddev_pop("x").alias("_s"), F.count(F.lit(1)).alias("_n"))
         history.append(stats.select(*PLACE_KEY, "_n"))
-        stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in PLACE_KEY], "_m", "_s")
+        stats = broadcast_if_small(
+            stats.select(*[F.col(c).alias(f"_g_{c}") for c in PLACE_KEY], "_m", "_s"),
+            STATS_BROADCAST_MAX_ROWS)
         cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in PLACE_KEY]
         joined = current.join(stats, cond, "inner")
         kept = joined.where(F.abs(F.col("x") - F.col("_m")) <= F.lit(sigmas) * F.col("_s")) \

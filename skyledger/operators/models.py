@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schemas import PLACE_KEY
+from skyledger.sources.tables import broadcast_if_small
+
+# Per-place statistics are broadcast only below this many rows.
+STATS_BROADCAST_MAX_ROWS = 200_000
 
 POLLUTANTS = ("air_quality_co", "air_quality_no2", "air_quality_o3", "air_quality_so2",
               "air_quality_pm2_5", "air_quality_pm10")
@@ -45,16 +49,13 @@ def predict_epa_index(staged: DataFrame, split_at: dt.datetime, max_depth: int =
         DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth,
                                seed=7),
     ]).fit(train)
-    scored = model.transform(test.drop("air_quality_us_epa_index").withColumn(
-        "_actual_hidden", F.lit(None)))
+    # The features are the six pollutants only; the actual index rides along
+    # for the report and is never an input to the model.
+    scored = model.transform(test)
     predicted = F.least(F.greatest((F.col("prediction") + 1).cast("int"), F.lit(1)), F.lit(6))
-    with_pred = scored.select("location_name", "observation_timestamp",
-                              predicted.alias("predicted"))
-    actual = test.select("location_name", "observation_timestamp",
-                         F.col("air_quality_us_epa_index").alias("actual"))
-    key = ["location_name", "observation_timestamp"]
-    return actual.join(with_pred, [actual[k].eqNullSafe(with_pred[k]) for k in key]).select(
-        actual["location_name"], actual["observation_timestamp"], "actual", "predicted")
+    return scored.select("location_name", "observation_timestamp",
+                         F.col("air_quality_us_epa_index").alias("actual"),
+                         predicted.alias("predicted"))
 
 
 def daily_means(staged: DataFrame) -> DataFrame:
@@ -99,9 +100,13 @@ def reading_anomaly_scores(staged: DataFrame, threshold: float = 3.0) -> DataFra
     stats = rows.groupBy(*PLACE_KEY, "_month").agg(
         *[F.avg(m).alias(f"_m_{m}") for m in measures],
         *[F.stddev_pop(m).alias(f"_s_{m}") for m in measures])
-    cond = [rows[c].eqNullSafe(stats[c]) for c in (*PLACE_KEY, "_month")]
-    joined = rows.join(stats, cond).select(rows["*"], *[stats[f"_{p}_{m}"] for m in measures
-                                                        for p in ("m", "s")])
+    keys = (*PLACE_KEY, "_month")
+    stats = broadcast_if_small(
+        stats.select(*[F.col(c).alias(f"_g_{c}") for c in keys],
+                     *[f"_{p}_{m}" for m in measures for p in ("m", "s")]),
+        STATS_BROADCAST_MAX_ROWS)
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in keys]
+    joined = rows.join(stats, cond)
     zs = [F.when(F.col(f"_s_{m}") > 0,
                  F.abs(F.col(m) - F.col(f"_m_{m}")) / F.col(f"_s_{m}")) for m in measures]
     score = F.coalesce(F.greatest(*zs), F.lit(0.0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import record_count
@@ -48,17 +48,31 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def ingest_volume_by_day(raw: DataFrame) -> DataFrame:
-    """Per storage date: rows, error rows, replays of an earlier row's values, places."""
-    data = F.struct(*DATA_COLUMNS)
-    # A replay is any row of a data tuple other than its lowest id.
-    first = raw.groupBy(data.alias("_data")).agg(F.min("id").alias("_first_id"))
-    tagged = raw.select("*", data.alias("_data")).join(first, "_data", "left")
-    replay = (F.col("id") != F.col("_first_id")).cast("int")
-    return tagged.groupBy(F.to_date("created_at").alias("stored_date")).agg(
+    """Per storage date: rows, error rows, replays of an earlier row's values, places.
+
+    A replay is any row of a data tuple other than the tuple's lowest id.
+    Rows are first counted per (data tuple, storage date) with a partial
+    aggregate, so a tuple repeated many times (error bodies are all NULL)
+    becomes one row per date; each tuple's first row is then found on that
+    small table, and no raw row is joined back.
+    """
+    data = F.struct(*DATA_COLUMNS).alias("_data")
+    stored_date = F.to_date("created_at").alias("stored_date")
+    per_day = raw.groupBy(data, stored_date).agg(
+        record_count().alias("_n"), F.min("id").alias("_first_that_day"))
+    w = Window.partitionBy("_data")
+    first_day = F.min(F.struct("_first_that_day", "stored_date")).over(w)
+    replays = per_day.withColumn(
+        "_replays", F.col("_n") - F.when(first_day.getField("stored_date") ==
+                                         F.col("stored_date"), 1).otherwise(0))
+    by_day = replays.groupBy("stored_date").agg(
+        F.sum("_replays").cast("bigint").alias("replay_rows"))
+    volume = raw.groupBy(stored_date).agg(
         record_count().alias("rows"),
         F.sum(all_data_null().cast("int")).cast("bigint").alias("error_rows"),
-        F.sum(replay).cast("bigint").alias("replay_rows"),
         F.count_distinct("location_name").alias("places"))
+    return volume.join(by_day, "stored_date").select(
+        "stored_date", "rows", "error_rows", "replay_rows", "places")
 
 
 def coordinate_drift(raw: DataFrame, max_degrees: float = 0.01) -> DataFrame:
