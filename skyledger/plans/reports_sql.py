@@ -381,3 +381,155 @@ SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*) AS del
        count(DISTINCT response_id) AS responses,
        count(*) FILTER (WHERE status_code <> 200) AS failures
 FROM api_responses GROUP BY 1"""
+
+# --- service bodies -----------------------------------------------------------
+# Each data field: raw column, JSON path (DuckDB syntax), kind of value.
+_BODY_FIELDS = (
+    ("location_name", "$.location.name", "text"),
+    ("location_country", "$.location.country", "text"),
+    ("location_region", "$.location.region", "text"),
+    ("latitude", "$.location.lat", "coordinate"),
+    ("longitude", "$.location.lon", "coordinate"),
+    ("timezone_id", "$.location.timezone_id", "text"),
+    ("observation_timestamp", "$.location.localtime", "time"),
+    ("current_temperature_celsius", "$.current.temperature", "measure"),
+    ("weather_description", "$.current.weather_descriptions", "description"),
+    ("humidity_percentage", "$.current.humidity", "rounded"),
+    ("wind_speed_kmh", "$.current.wind_speed", "measure"),
+    ("pressure_mb", "$.current.pressure", "measure"),
+    ("precipitation_mm", "$.current.precip", "measure"),
+    ("visibility_km", "$.current.visibility", "measure"),
+    ("uv_index", "$.current.uv_index", "rounded"),
+    ("air_quality_co", "$.current.air_quality.co", "measure"),
+    ("air_quality_no2", "$.current.air_quality.no2", "measure"),
+    ("air_quality_o3", "$.current.air_quality.o3", "measure"),
+    ("air_quality_so2", "$.current.air_quality.so2", "measure"),
+    ("air_quality_pm2_5", "$.current.air_quality.pm2_5", "measure"),
+    ("air_quality_pm10", "$.current.air_quality.pm10", "measure"),
+    ("air_quality_us_epa_index", '$.current.air_quality."us-epa-index"', "index"),
+    ("air_quality_gb_defra_index", '$.current.air_quality."gb-defra-index"', "index"),
+)
+_BOUNDED = ("location_name", "location_country", "location_region", "timezone_id")
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _label(path: str) -> str:
+    return path[2:].replace('"', "")
+
+
+def _text(path: str) -> str:
+    return f"json_extract_string(payload, '{path}')"
+
+
+def _jtype(path: str) -> str:
+    return f"json_type(payload, '{path}')"
+
+
+def _bad(col: str, path: str, kind: str) -> str | None:
+    t, x = _jtype(path), _text(path)
+    number_ok = (f"({t} IS NULL OR {t} = 'NULL' OR {t} IN {_NUMBER_TYPES} OR "
+                 f"({t} = 'VARCHAR' AND coalesce(isfinite(try_cast({x} AS DOUBLE)), false)")
+    if kind == "coordinate":
+        return f"NOT {number_ok} OR ({t} = 'VARCHAR' AND {x} = '')))"
+    if kind in ("measure", "rounded", "index"):
+        return f"NOT {number_ok}))"
+    if kind == "time":
+        return (f"({x} IS NOT NULL AND {x} <> '' AND (NOT regexp_full_match({x}, "
+                f"'\\d{{4}}-\\d{{1,2}}-\\d{{1,2}} \\d{{1,2}}:\\d{{1,2}}') OR "
+                f"try_strptime({x}, '%Y-%m-%d %H:%M') IS NULL))")
+    if kind == "description":
+        return (f"({t} IS NOT NULL AND {t} <> 'NULL' AND ({t} <> 'ARRAY' OR "
+                f"len(list_filter({_text(path + '[*]')}, lambda e: e IS NULL)) > 0))")
+    if col in _BOUNDED:
+        return f"coalesce(length({x}) > 100, false)"
+    return None
+
+
+def _typed(col: str, path: str, kind: str) -> str:
+    x = _text(path)
+    if kind == "text":
+        return x
+    if kind == "coordinate":
+        return f"try_cast(nullif({x}, '') AS DOUBLE)"
+    if kind == "time":
+        return f"CAST(try_strptime(nullif({x}, ''), '%Y-%m-%d %H:%M') AS TIMESTAMP)"
+    if kind == "measure":
+        return f"try_cast({x} AS DOUBLE)"
+    if kind == "rounded":
+        return f"CAST(round(try_cast({x} AS DOUBLE)) AS INTEGER)"
+    if kind == "index":
+        return f"CAST(trunc(try_cast({x} AS DOUBLE)) AS INTEGER)"
+    items = _text(path + "[*]")
+    return f"CASE WHEN len({items}) > 0 THEN array_to_string({items}, ', ') END"
+
+
+_CHECKS = ["WHEN status_code IS NULL OR status_code <> 200 THEN 'http status not 200'",
+           "WHEN payload IS NULL THEN 'no body'",
+           "WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT' "
+           "THEN 'body is not one complete JSON object'"]
+for _c, _p, _k in _BODY_FIELDS:
+    _b = _bad(_c, _p, _k)
+    if _b is not None:
+        _CHECKS.append(f"WHEN {_b} THEN 'invalid {_label(_p)}'")
+
+# Every landed response with the reason it cannot be loaded (NULL when it can).
+CHECKED_RESPONSES_CTE = ("checked AS (SELECT *, CASE " + " ".join(_CHECKS)
+                         + " END AS reason FROM api_responses)")
+
+REJECTED_RESPONSES_SQL = ("WITH " + CHECKED_RESPONSES_CTE
+                          + " SELECT response_id, landed_at, reason FROM checked "
+                            "WHERE reason IS NOT NULL")
+
+FLATTENED_PAYLOADS_SQL = ("WITH " + CHECKED_RESPONSES_CTE + " SELECT response_id, "
+                          + ", ".join(f"{_typed(c, p, k)} AS {c}" for c, p, k in _BODY_FIELDS)
+                          + " FROM checked WHERE reason IS NULL")
+
+QUARANTINED_RESPONSES_SQL = ("WITH " + CHECKED_RESPONSES_CTE
+                             + " SELECT response_id, landed_at, status_code, payload, reason "
+                               "FROM checked WHERE reason IS NOT NULL")
+
+ERROR_BODIES_PER_DAY_SQL = """
+WITH r AS (
+  SELECT landed_at, status_code,
+         coalesce(json_valid(payload), false)
+           AND CASE WHEN coalesce(json_valid(payload), false)
+                    THEN json_type(payload) = 'OBJECT' ELSE false END AS readable,
+         CASE WHEN coalesce(json_valid(payload), false)
+              THEN coalesce(json_type(payload, '$.location'), '') = 'OBJECT'
+                   OR coalesce(json_type(payload, '$.current'), '') = 'OBJECT'
+              ELSE false END AS has_data
+  FROM api_responses
+)
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, count(*) AS deliveries,
+       count(*) FILTER (WHERE status_code <> 200) AS failed_status,
+       count(*) FILTER (WHERE status_code = 200 AND NOT readable) AS unreadable,
+       count(*) FILTER (WHERE status_code = 200 AND readable AND NOT has_data) AS error_bodies
+FROM r GROUP BY 1"""
+
+UNKNOWN_BODY_KEYS_SQL = """
+WITH bodies AS (SELECT landed_at, payload FROM api_responses
+                WHERE coalesce(json_valid(payload), false) AND json_type(payload) = 'OBJECT'),
+keys AS (
+  SELECT landed_at, unnest(json_keys(payload)) AS k, '' AS parent FROM bodies
+  UNION ALL
+  SELECT landed_at, unnest(json_keys(payload, '$.location')), 'location' FROM bodies
+  WHERE json_type(payload, '$.location') = 'OBJECT'
+  UNION ALL
+  SELECT landed_at, unnest(json_keys(payload, '$.current')), 'current' FROM bodies
+  WHERE json_type(payload, '$.current') = 'OBJECT'
+  UNION ALL
+  SELECT landed_at, unnest(json_keys(payload, '$.current.air_quality')), 'current.air_quality'
+  FROM bodies WHERE json_type(payload, '$.current.air_quality') = 'OBJECT'
+)
+SELECT CASE WHEN parent = '' THEN k ELSE parent || '.' || k END AS path,
+       count(*) AS deliveries, min(landed_at) AS first_landed_at
+FROM keys
+WHERE NOT (parent = '' AND k IN ('location', 'current'))
+  AND NOT (parent = 'location' AND k IN ('name', 'country', 'region', 'lat', 'lon',
+                                         'timezone_id', 'localtime'))
+  AND NOT (parent = 'current' AND k IN ('temperature', 'weather_descriptions', 'humidity',
+                                        'wind_speed', 'pressure', 'precip', 'visibility',
+                                        'uv_index', 'air_quality'))
+  AND NOT (parent = 'current.air_quality' AND k IN ('co', 'no2', 'o3', 'so2', 'pm2_5', 'pm10',
+                                                    'us-epa-index', 'gb-defra-index'))
+GROUP BY 1"""

@@ -21,6 +21,11 @@ class Field:
     path: str | None  # JSON path inside a service body, None if generated
     kind: str         # text, coordinate, time, measure, description, rounded, index
 
+    @property
+    def label(self) -> str:
+        """The JSON path as dotted keys, e.g. 'current.air_quality.us-epa-index'."""
+        return self.path[2:].replace('["', ".").replace('"]', "")
+
 
 # The 23 data columns of a raw row, in table order, with the JSON path each is
 # read from and the staging name it is published under.

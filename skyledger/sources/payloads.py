@@ -109,7 +109,7 @@ def rejection_reason(status_col: str = "status_code", payload_col: str = "payloa
     for f in DATA_FIELDS:
         bad = _problem(f)
         if bad is not None:
-            checks.append((F.coalesce(bad, F.lit(False)), f"invalid {f.path[2:]}"))
+            checks.append((F.coalesce(bad, F.lit(False)), f"invalid {f.label}"))
     reason = F.coalesce(*[F.when(cond, F.lit(text)) for cond, text in checks])
     # Referencing the barrier column keeps it, and so keeps filters on the
     # reason above the leaf projection (see ``with_leaves``).

@@ -51,6 +51,12 @@ CASES = {
     "unknown_observed_locations": (reports.unknown_observed_locations, sql.UNKNOWN_PLACES_SQL),
     "nearby_locations": (reports.nearby_locations, sql.NEARBY_PAIRS_SQL),
     "payload_roundtrip": (runs.payload_roundtrip, sql.ROUNDTRIP_SQL),
+    "validate_responses": (reports.validate_responses, sql.REJECTED_RESPONSES_SQL),
+    "flatten_payloads": (reports.flatten_payloads, sql.FLATTENED_PAYLOADS_SQL),
+    "quarantine_invalid_responses": (runs.quarantine_invalid_responses,
+                                     sql.QUARANTINED_RESPONSES_SQL),
+    "error_body_report": (reports.error_body_report, sql.ERROR_BODIES_PER_DAY_SQL),
+    "payload_unknown_keys": (reports.payload_unknown_keys, sql.UNKNOWN_BODY_KEYS_SQL),
     "snapshot_readings": (runs.snapshot_readings, sql.READINGS_SQL),
     "publish_table_atomically": (runs.publish_table_atomically,
                                  sql.PUBLISHED_STAGING_COUNT_SQL),
