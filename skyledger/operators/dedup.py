@@ -8,9 +8,10 @@ Scale notes.  A single key may hold a large share of the history (error bodies
 all share the key (NULL, NULL), and a popular place can dominate a minute).
 So nothing here gathers one key's rows into one task:
 
-* ``stage`` keeps the lowest id with ``min(struct(id, ...))`` in a grouped
-  aggregate.  Spark computes it partially before the shuffle, so a hot key
-  ships one row per map task, not all of its rows.
+* ``stage`` keeps the lowest id with ``row_number() == 1`` over (key, id).
+  Spark turns this into a group limit applied on each map task before the
+  shuffle (``WindowGroupLimit``), so a hot key ships one row per map task,
+  not all of its rows.
 * ``number_within_key`` numbers rows per key by splitting each key into chunks
   of at most ``chunk_size`` consecutive ids.  Rows are numbered inside their
   chunk, and each chunk adds the row count of the key's earlier chunks.  The
@@ -20,7 +21,7 @@ So nothing here gathers one key's rows into one task:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import ingest_date
@@ -28,10 +29,6 @@ from skyledger.schemas import DATA_COLUMNS, DEDUP_KEY, RAW_SCHEMA, STAGING_RENAM
 
 DEFAULT_CHUNK_SIZE = 1 << 20
 
-# Columns carried through the lowest-id aggregate, in raw order without id.
-_CARRIED = tuple(c for c in RAW_SCHEMA.names if c != "id")
-
-
 def rename_measures(raw: DataFrame) -> DataFrame:
     """Raw names to staging names (temperature, humidity, precipitation)."""
     return raw.withColumnsRenamed(STAGING_RENAMES)
@@ -44,11 +41,9 @@ def readings(raw: DataFrame) -> DataFrame:
 
 def keep_lowest_id(raw: DataFrame, key: tuple[str, ...] = DEDUP_KEY) -> DataFrame:
     """One raw row per key, the one with the lowest id (all raw columns kept)."""
-    others = [c for c in raw.columns if c not in key and c != "id"]
-    best = F.min(F.struct(F.col("id"), *[F.col(c) for c in others])).alias("_kept")
-    kept = raw.groupBy(*key).agg(best)
-    return kept.select(*[F.col(k) for k in key], F.col("_kept.id").alias("id"),
-                       *[F.col(f"_kept.{c}").alias(c) for c in others]).select(*raw.columns)
+    w = Window.partitionBy(*key).orderBy(F.col("id"))
+    ranked = raw.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def stage(raw: DataFrame) -> DataFrame:

@@ -115,9 +115,11 @@ def latest_observation_per_location(corrected: DataFrame) -> DataFrame:
     rows = corrected.where(F.col("observation_timestamp").isNotNull())
     carried = ["temperature_c", "humidity_pct", "weather_description",
                "air_quality_pm2_5", "air_quality_us_epa_index"]
-    latest = F.max(F.struct("observation_timestamp", *carried)).alias("_l")
-    return rows.groupBy(*PLACE_KEY).agg(latest).select(
-        *PLACE_KEY, "_l.observation_timestamp", *[f"_l.{c}" for c in carried])
+    # Times are distinct within a place, so the newest row is unique; the
+    # group limit runs on each map task before the shuffle.
+    w = Window.partitionBy(*PLACE_KEY).orderBy(F.col("observation_timestamp").desc())
+    newest = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return newest.select(*PLACE_KEY, "observation_timestamp", *carried)
 
 
 def hottest_per_country(corrected: DataFrame, top: int = 10) -> DataFrame:
