@@ -12,6 +12,7 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,16 +77,24 @@ def ingest(spark: SparkSession, responses: DataFrame, raw: AppendTable,
     """
     batch_key = batch_key or new_batch_key()
     raw.ensure(spark)
-    good, bad = payloads.split_responses(responses, keep=())
-    first_id = raw.max_id(spark) + 1
-    rows = assign_ids(good, first_id).withColumn("created_at", _batch_time(created_at))
-    appended = raw.write_batch(rows.select(*RAW_SCHEMA.names), batch_key)
-    rejected_rows = bad.select(*QUARANTINE_COLUMNS)
-    rejected = 0
-    if rejects is not None:
-        rejects.ensure(spark)
-        rejected = rejects.write_batch(rejected_rows, batch_key)
-        rejected_rows = rejects.read_batch(spark, batch_key)
+    # Parse once: the id count, the appended rows and the rejects all read
+    # this batch.  A lost block is recomputed from the responses.
+    checked = payloads.with_rejection(responses).select(
+        *[c for c in QUARANTINE_COLUMNS if c != "reason"], "reason",
+        *payloads.flatten_columns()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = checked.where(F.col("reason").isNull()).select(*DATA_COLUMNS)
+        first_id = raw.max_id(spark) + 1
+        rows = assign_ids(good, first_id).withColumn("created_at", _batch_time(created_at))
+        appended = raw.write_batch(rows.select(*RAW_SCHEMA.names), batch_key)
+        rejected_rows = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        rejected = 0
+        if rejects is not None:
+            rejects.ensure(spark)
+            rejected = rejects.write_batch(rejected_rows, batch_key)
+            rejected_rows = rejects.read_batch(spark, batch_key)
+    finally:
+        checked.unpersist()
     return IngestResult(batch_key, appended, rejected, raw.read_batch(spark, batch_key),
                         rejected_rows)
 
