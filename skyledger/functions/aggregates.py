@@ -24,20 +24,6 @@ def round_mean(mean: Column) -> Column:
     return F.round(exact, 2).cast(MEAN_TYPE)
 
 
-def mean_double(c: str | Column) -> Column:
-    """NULL-skipping mean of a double measure."""
-    return F.avg(c)
-
-
-def mean_integer(c: str | Column) -> Column:
-    """NULL-skipping mean of an int measure (humidity, UV, the two indices)."""
-    return F.avg(c)
-
-
-def rounded_mean(c: str, alias: str | None = None) -> Column:
-    return round_mean(F.avg(c)).alias(alias or f"avg_{c}")
-
-
 def last_observed(c: str | Column = "observation_timestamp") -> Column:
     """Latest observation time of a group."""
     return F.max(c)

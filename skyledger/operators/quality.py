@@ -161,3 +161,16 @@ def error_body_report(responses: DataFrame) -> DataFrame:
         F.sum((~ok).cast("int")).cast("bigint").alias("failed_status"),
         F.sum((ok & ~readable).cast("int")).cast("bigint").alias("unreadable"),
         F.sum(error_body.cast("int")).cast("bigint").alias("error_bodies"))
+
+
+def landing_delays(responses: DataFrame, late_minutes: float = 60.0) -> DataFrame:
+    """Per UTC landing date: deliveries, mean and longest fetch-to-landing delay in
+    minutes, and deliveries that landed more than ``late_minutes`` after the fetch."""
+    delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(60_000_000.0)
+    rows = responses.select(utc_date(F.col("landed_at")).alias("landed_date"),
+                            delay.alias("_delay"))
+    return rows.groupBy("landed_date").agg(
+        record_count().alias("deliveries"),
+        F.avg("_delay").alias("mean_delay_minutes"),
+        F.max("_delay").alias("max_delay_minutes"),
+        F.sum((F.col("_delay") > F.lit(late_minutes)).cast("long")).alias("late_deliveries"))

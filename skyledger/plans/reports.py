@@ -185,6 +185,10 @@ def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.response_status_summary(api_responses(spark, data_dir))
 
 
+def landing_delays(spark: SparkSession, data_dir: str, late_minutes: float = 60.0) -> DataFrame:
+    return quality.landing_delays(api_responses(spark, data_dir), late_minutes)
+
+
 def error_body_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.error_body_report(api_responses(spark, data_dir))
 

@@ -533,3 +533,12 @@ WHERE NOT (parent = '' AND k IN ('location', 'current'))
   AND NOT (parent = 'current.air_quality' AND k IN ('co', 'no2', 'o3', 'so2', 'pm2_5', 'pm10',
                                                     'us-epa-index', 'gb-defra-index'))
 GROUP BY 1"""
+
+# Fetch-to-landing delay per UTC landing date.
+LANDING_DELAYS_SQL = """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, count(*) AS deliveries,
+       avg((epoch_us(landed_at) - epoch_us(fetched_at)) / 60000000.0) AS mean_delay_minutes,
+       max((epoch_us(landed_at) - epoch_us(fetched_at)) / 60000000.0) AS max_delay_minutes,
+       count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) / 60000000.0 > 60)
+         AS late_deliveries
+FROM api_responses GROUP BY 1"""

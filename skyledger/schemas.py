@@ -63,7 +63,6 @@ DATA_FIELDS: tuple[Field, ...] = (
 )
 
 DATA_COLUMNS: tuple[str, ...] = tuple(f.raw for f in DATA_FIELDS)
-STAGED_DATA_COLUMNS: tuple[str, ...] = tuple(f.staged for f in DATA_FIELDS)
 
 # Raw columns renamed on the way to staging and readings.
 STAGING_RENAMES: dict[str, str] = {f.raw: f.staged for f in DATA_FIELDS if f.raw != f.staged}
@@ -132,13 +131,3 @@ KNOWN_PAYLOAD_KEYS: dict[str, tuple[str, ...]] = {
                             "us-epa-index", "gb-defra-index"),
 }
 
-
-def raw_ddl_columns() -> str:
-    """Column list for CREATE TABLE of the raw history, with width limits."""
-    parts = []
-    for name, field in zip(RAW_SCHEMA.names, RAW_SCHEMA.fields):
-        sql_type = field.dataType.simpleString()
-        if name in BOUNDED_TEXT_COLUMNS:
-            sql_type = f"varchar({MAX_TEXT_LENGTH})"
-        parts.append(f"`{name}` {sql_type}" + (" NOT NULL" if name == "id" else ""))
-    return ", ".join(parts)

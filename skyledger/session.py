@@ -30,21 +30,18 @@ STREAMING_CONF: dict[str, str] = {
 
 
 def build_session(app_name: str = "skyledger", master: str | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  streaming: bool = False) -> SparkSession:
+    """A session with the settings above (and the streaming ones if asked for)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    conf = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **(extra_conf or {})}
+    for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Sets the runtime options above on an existing session."""
-    for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from skyledger.operators import dedup, summary
-from skyledger.schemas import MART_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
+from skyledger.schemas import MART_SCHEMA, RAW_SCHEMA, READINGS_SCHEMA, STAGING_SCHEMA
 
 STORED = dt.datetime(2025, 1, 17, 23, 59, 59)
 
@@ -70,7 +70,8 @@ def test_mart_golden_values(spark):
 def test_readings_keep_every_row(spark):
     readings = dedup.readings(_raw(spark, GOLDEN))
     assert readings.count() == 10
-    assert readings.schema["created_at"].dataType.typeName() == "timestamp_ntz"
+    assert [(f.name, f.dataType) for f in readings.schema] == \
+        [(f.name, f.dataType) for f in READINGS_SCHEMA]
 
 
 def test_empty_raw_gives_empty_tables_with_schemas(spark):

@@ -56,6 +56,7 @@ CASES = {
     "quarantine_invalid_responses": (runs.quarantine_invalid_responses,
                                      sql.QUARANTINED_RESPONSES_SQL),
     "error_body_report": (reports.error_body_report, sql.ERROR_BODIES_PER_DAY_SQL),
+    "landing_delays": (reports.landing_delays, sql.LANDING_DELAYS_SQL),
     "payload_unknown_keys": (reports.payload_unknown_keys, sql.UNKNOWN_BODY_KEYS_SQL),
     "snapshot_readings": (runs.snapshot_readings, sql.READINGS_SQL),
     "publish_table_atomically": (runs.publish_table_atomically,
