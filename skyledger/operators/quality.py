@@ -104,7 +104,12 @@ def reconcile(raw: DataFrame, staged: DataFrame) -> DataFrame:
     mart_counts = mart.agg(record_count().alias("mart_rows"),
                            F.sum("record_count").cast("bigint").alias("mart_record_total"))
     staged_counts = staged.agg(record_count().alias("staged_rows"))
-    one = raw_counts.crossJoin(staged_counts).crossJoin(mart_counts)
+    # Three one-row results stacked and folded into one row.
+    stacked = raw_counts.unionByName(staged_counts, allowMissingColumns=True) \
+        .unionByName(mart_counts, allowMissingColumns=True)
+    one = stacked.agg(*[F.max(c).alias(c) for c in
+                        ("raw_rows", "error_rows", "staged_rows", "mart_rows",
+                         "mart_record_total")])
     return one.select("raw_rows", "staged_rows", "mart_rows",
                       F.coalesce("mart_record_total", F.lit(0)).cast("bigint").alias("mart_record_total"),
                       F.coalesce("error_rows", F.lit(0)).cast("bigint").alias("error_rows"),

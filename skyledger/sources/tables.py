@@ -86,7 +86,25 @@ class AppendTable:
         return reader.parquet(*paths)
 
     def max_id(self, spark: SparkSession, id_col: str = "id") -> int:
-        value = self.read(spark).agg(F.max(id_col)).first()[0]
+        """The largest id stored, answered from Parquet footer statistics.
+
+        Aggregate push-down needs the V2 Parquet reader, so this one query
+        runs with it; the table's data pages are not read.
+        """
+        v1_sources = spark.conf.get("spark.sql.sources.useV1SourceList")
+        settings = {
+            "spark.sql.parquet.aggregatePushdown": "true",
+            "spark.sql.sources.useV1SourceList": ",".join(
+                s for s in v1_sources.split(",") if s.strip().lower() != "parquet"),
+        }
+        previous = {k: spark.conf.get(k) for k in settings}
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        try:
+            value = self.read(spark).agg(F.max(id_col)).first()[0]
+        finally:
+            for k, v in previous.items():
+                spark.conf.set(k, v)
         return int(value) if value is not None else 0
 
     def write_batch(self, df: DataFrame, batch_key: str) -> int:
