@@ -178,3 +178,63 @@ def publish_if_missing(df: DataFrame, root: str, name: str, refresh: bool = Fals
     if existing is not None and not refresh:
         return existing
     return publish_table(df, root, name).version
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, stored as Parquet partitioned by a hash bucket.
+
+    ``upsert`` combines incoming rows with the stored rows of the buckets they
+    touch (``combine`` maps the stacked rows to one row per key) and rewrites
+    only those buckets.  With an order-independent ``combine`` such as a
+    min or max, replaying the same rows leaves the table unchanged.
+    """
+
+    location: str
+    key: tuple[str, ...]
+    bucket_by: tuple[str, ...]
+    buckets: int = 64
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_by]),
+                      F.lit(self.buckets)).cast("int")
+
+    def exists(self, spark: SparkSession) -> bool:
+        return _exists(spark, self.location)
+
+    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        df = spark.read.parquet(self.location)
+        if buckets is not None:
+            df = df.where(F.col("_bucket").isin(buckets))
+        return df
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Bucket numbers of ``rows`` (at most ``buckets`` values reach the driver)."""
+        return sorted(r[0] for r in rows.select(self.bucket().alias("_b")).distinct().collect())
+
+    def upsert(self, rows: DataFrame, combine, drop_keys: DataFrame | None = None) -> list[int]:
+        """Merges ``rows`` into the table; keys listed in ``drop_keys`` are removed first.
+        Returns the bucket numbers rewritten."""
+        spark = rows.sparkSession
+        incoming = rows.withColumn("_bucket", self.bucket())
+        touched = self.touched(rows if drop_keys is None else rows.select(*self.bucket_by)
+                               .unionByName(drop_keys.select(*self.bucket_by)))
+        if not touched:
+            return []
+        if self.exists(spark):
+            stored = self.read(spark, touched).select(*incoming.columns)
+            if drop_keys is not None:
+                dk = drop_keys.select(*[F.col(c).alias(f"_drop_{c}") for c in self.key])
+                stored = stored.join(dk, [F.col(c).eqNullSafe(F.col(f"_drop_{c}"))
+                                          for c in self.key], "left_anti")
+            stacked = stored.unionByName(incoming)
+        else:
+            stacked = incoming
+        merged = combine(stacked).checkpoint()
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            merged.write.mode("overwrite").partitionBy("_bucket").parquet(self.location)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return touched

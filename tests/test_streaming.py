@@ -80,14 +80,18 @@ def test_stream_dedup_and_summary_equal_batch(spark, sf0001, landed, scratch_dir
                   max_files_per_trigger=2).awaitTermination()
     expected = _first_deliveries(spark, sf0001)
     _same(S.read_dedup(spark, log), expected)
+    firsts = S.first_delivery_table(f"{scratch_dir}/firsts", buckets=8)
+    mart = S.mart_table(f"{scratch_dir}/mart", buckets=8)
+    S.start_location_summary(spark, landed, f"{scratch_dir}/ckpt2", firsts, mart,
+                             max_files_per_trigger=2).awaitTermination()
     as_staged = expected.drop("response_id").withColumnsRenamed(STAGING_RENAMES)
-    _same(S.read_location_summary(spark, log), location_summary(as_staged))
+    _same(S.read_mart(spark, mart), location_summary(as_staged))
 
 
 def test_stream_latest_and_hourly_counts_equal_batch(spark, sf0001, landed, scratch_dir):
-    latest_log = AppendTable(f"{scratch_dir}/latest")
+    serving = S.latest_table(f"{scratch_dir}/latest", buckets=8)
     hourly_log = AppendTable(f"{scratch_dir}/hourly")
-    S.start_latest(spark, landed, f"{scratch_dir}/c1", latest_log,
+    S.start_latest(spark, landed, f"{scratch_dir}/c1", serving,
                    max_files_per_trigger=2).awaitTermination()
     S.start_hourly_fetch_counts(spark, landed, f"{scratch_dir}/c2", hourly_log,
                                 max_files_per_trigger=2).awaitTermination()
@@ -104,7 +108,7 @@ def test_stream_latest_and_hourly_counts_equal_batch(spark, sf0001, landed, scra
     expected = newest.select("location_name", "location_country", "location_region",
                              "_l.observation_timestamp", "_l.current_temperature_celsius",
                              "_l.air_quality_pm2_5", "_l.response_id")
-    _same(S.read_latest(spark, latest_log), expected)
+    _same(S.read_latest(spark, serving), expected)
 
 
 def test_quarantine_and_append_split_every_delivery(spark, sf0001, scratch_dir):
