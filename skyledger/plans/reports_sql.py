@@ -347,7 +347,7 @@ WHERE active AND NOT EXISTS (
     AND o.location_region IS NOT DISTINCT FROM l.region)"""
 
 FETCH_PLAN_SQL = """
-SELECT lower(regexp_replace(query, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS query_key,
+SELECT lower(regexp_replace(query, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS query_key,
        min(location_id) AS location_id, arg_min(query, location_id) AS query
 FROM locations WHERE active GROUP BY 1"""
 
@@ -542,3 +542,40 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, count(*) AS deli
        count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) / 60000000.0 > 60)
          AS late_deliveries
 FROM api_responses GROUP BY 1"""
+
+# Loadable deliveries flattened, with their landing time, for the streaming views.
+_FLAT_WITH_LANDING = ("WITH " + CHECKED_RESPONSES_CTE + ", flat AS (SELECT response_id, landed_at, "
+                      + ", ".join(f"{_typed(c, p, k)} AS {c}" for c, p, k in _BODY_FIELDS)
+                      + " FROM checked WHERE reason IS NULL)")
+
+# Per (name, local minute) the earliest delivery by (landed_at, response_id).
+FIRST_DELIVERIES_SQL = _FLAT_WITH_LANDING + """,
+firsts AS (
+  SELECT * FROM flat
+  QUALIFY row_number() OVER (PARTITION BY location_name, observation_timestamp
+                             ORDER BY landed_at, response_id) = 1
+)
+SELECT response_id, location_name, location_country, location_region, latitude, longitude,
+       timezone_id, observation_timestamp, current_temperature_celsius, weather_description,
+       humidity_percentage, wind_speed_kmh, pressure_mb, precipitation_mm, visibility_km,
+       uv_index, air_quality_co, air_quality_no2, air_quality_o3, air_quality_so2,
+       air_quality_pm2_5, air_quality_pm10, air_quality_us_epa_index,
+       air_quality_gb_defra_index
+FROM firsts"""
+
+# The mart over first deliveries, taken as staged rows.
+STREAMED_MART_SQL = ("WITH observations_raw AS (SELECT row_number() OVER "
+                     "(ORDER BY landed_at, response_id) AS id, * EXCLUDE (response_id), "
+                     "TIMESTAMP '2025-01-01' AS created_at FROM ("
+                     + FIRST_DELIVERIES_SQL.replace("SELECT response_id, location_name",
+                                                    "SELECT response_id, landed_at, location_name")
+                     + ")) " + LOCATION_MEANS_SQL.replace("WITH ", ", ", 1))
+
+# Per place the newest reading; ties by later landing, then higher response id.
+NEWEST_PER_PLACE_SQL = _FLAT_WITH_LANDING + """
+SELECT location_name, location_country, location_region, observation_timestamp,
+       current_temperature_celsius, air_quality_pm2_5, response_id
+FROM flat WHERE observation_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY location_name, location_country, location_region
+                           ORDER BY observation_timestamp DESC, landed_at DESC,
+                                    response_id DESC) = 1"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans import jobs, reports
 from skyledger.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA
 from skyledger.session import new_work_dir
-from skyledger.sources.tables import AppendTable, publish_table
+from skyledger.sources.tables import AppendTable, publish_table, read_published
 
 
 def raw_table(work: str, data_dir: str) -> AppendTable:
@@ -49,6 +49,20 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
                             raw_table(work, data_dir), f"{work}/tables", quarantine_table(work))
 
 
+def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds staging in full under a fresh version, switches to it, returns it."""
+    root = f"{new_work_dir(spark, 'staging')}/tables"
+    publish_table(reports.staged(spark, data_dir), root, "observations_staged")
+    return read_published(spark, root, "observations_staged")
+
+
+def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds the mart in full under a fresh version, switches to it, returns it."""
+    root = f"{new_work_dir(spark, 'mart')}/tables"
+    publish_table(reports.location_summary(spark, data_dir), root, "location_summary")
+    return read_published(spark, root, "location_summary")
+
+
 def publish_table_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes staging as 'observations_staged'; returns its name and row count."""
     work = new_work_dir(spark, "publish")
