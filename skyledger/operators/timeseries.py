@@ -36,21 +36,20 @@ def _seconds(col: str = _TS) -> F.Column:
 def observation_gaps(staged: DataFrame, min_hours: float = 36.0) -> DataFrame:
     """Consecutive readings of a place more than ``min_hours`` apart.
 
-    Readings within one day are never more than 24 hours apart, so when
-    ``min_hours`` >= 24 only day boundaries matter: the last reading of one
-    observed day and the first of the next.
+    Consecutive pairs inside a day come from a (place, day) window; pairs that
+    cross midnight join the last reading of one observed day to the first of
+    the next, from a per-place table with one row per day.
     """
     rows = _timed(staged).withColumn("_day", F.to_date(_TS))
-    if min_hours < 24:
-        w = Window.partitionBy(*PLACE_KEY).orderBy(_TS)
-        pairs = rows.select(*PLACE_KEY, F.lag(_TS).over(w).alias("gap_start"),
-                            F.col(_TS).alias("gap_end"))
-    else:
-        days = rows.groupBy(*PLACE_KEY, "_day").agg(F.min(_TS).alias("_first"),
-                                                    F.max(_TS).alias("_last"))
-        w = Window.partitionBy(*PLACE_KEY).orderBy("_day")
-        pairs = days.select(*PLACE_KEY, F.lag("_last").over(w).alias("gap_start"),
-                            F.col("_first").alias("gap_end"))
+    within_day = Window.partitionBy(*PLACE_KEY, "_day").orderBy(_TS)
+    inner = rows.select(*PLACE_KEY, F.lag(_TS).over(within_day).alias("gap_start"),
+                        F.col(_TS).alias("gap_end"))
+    days = rows.groupBy(*PLACE_KEY, "_day").agg(F.min(_TS).alias("_first"),
+                                                F.max(_TS).alias("_last"))
+    across = days.select(*PLACE_KEY,
+                         F.lag("_last").over(Window.partitionBy(*PLACE_KEY).orderBy("_day"))
+                         .alias("gap_start"), F.col("_first").alias("gap_end"))
+    pairs = inner.unionByName(across) if min_hours < 24 else across
     hours = (_seconds("gap_end") - _seconds("gap_start")) / 3600.0
     return (pairs.where(F.col("gap_start").isNotNull())
             .withColumn("gap_hours", hours.cast("double"))

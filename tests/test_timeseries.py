@@ -49,3 +49,11 @@ def test_gaps_and_missing_days(spark):
     assert gaps == [(ts(1, 10), ts(2, 23), 37.0), (ts(2, 23), ts(5, 0), 49.0)]
     missing = sorted(r["missing_date"] for r in timeseries.missed_days(df).collect())
     assert missing == [dt.date(2025, 3, 3), dt.date(2025, 3, 4)]
+
+
+def test_short_gaps_inside_and_across_days(spark):
+    rows = [(ts(1, 10), 1, 1.0), (ts(1, 13), 1, 1.0), (ts(1, 23), 1, 1.0), (ts(2, 2), 1, 1.0)]
+    gaps = sorted((r["gap_start"], r["gap_end"], r["gap_hours"])
+                  for r in timeseries.observation_gaps(readings(spark, rows), 2.5).collect())
+    assert gaps == [(ts(1, 10), ts(1, 13), 3.0), (ts(1, 13), ts(1, 23), 10.0),
+                    (ts(1, 23), ts(2, 2), 3.0)]
