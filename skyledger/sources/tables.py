@@ -7,10 +7,10 @@ Two kinds of table live under a caller-given root directory:
   again replaces that sub-folder, so a replayed batch never appears twice.  A
   table may also include read-only locations (history stored elsewhere).
 * A **published table** (staging, mart, readings) is rebuilt in full under a
-  fresh version folder.  Only after that write has committed is a one-line
-  marker written under ``_published/v=<version>``.  Readers take the newest
-  marker, so they see the old or the new table, never a partial one, and a
-  failed rebuild leaves the previous version in place.
+  fresh version folder.  Only after that write has committed is a marker
+  file ``_published/v=<version>`` created (one file-system call).  Readers
+  take the newest marker, so they see the old or the new table, never a
+  partial one, and a failed rebuild leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -24,13 +24,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the Hadoop file system (no Spark job)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jvm_path = _fs(spark, path)
     return bool(fs.exists(jvm_path))
 
 
+def _write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Creates a small file that must not exist yet (one create call)."""
+    fs, jvm_path = _fs(spark, path)
+    stream = fs.create(jvm_path, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def _list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, jvm_path = _fs(spark, path)
+    if not fs.exists(jvm_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jvm_path)]
+
+
 def new_version() -> str:
     """Sortable, unique version name: UTC milliseconds then a random suffix."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
@@ -141,11 +163,9 @@ def _published_root(root: str, name: str) -> str:
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest committed version of a published table, or None."""
-    marker_dir = f"{_published_root(root, name)}/_published"
-    if not _exists(spark, marker_dir):
-        return None
-    row = spark.read.text(marker_dir).agg(F.max("value")).first()
-    return row[0] if row else None
+    names = [n[len("v="):] for n in _list_names(spark, f"{_published_root(root, name)}/_published")
+             if n.startswith("v=")]
+    return max(names) if names else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -165,8 +185,8 @@ def publish_table(df: DataFrame, root: str, name: str) -> PublishedTable:
     obs = Observation(f"publish_{name}_{version}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_path)
     rows = int(obs.get["rows"])
-    marker = spark.createDataFrame([(version,)], "value string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{base}/_published/v={version}")
+    # The commit point: readers switch to this version once its marker exists.
+    _write_marker(spark, f"{base}/_published/v={version}", version)
     return PublishedTable(name, version, data_path, rows)
 
 
