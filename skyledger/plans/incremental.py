@@ -9,7 +9,8 @@ that no new row touches keep their files.
 Staging keeps the raw id of each stored row (``_source_id``) so that a newly
 stored row with a lower id can replace it, as a full rebuild would.  The mart
 recomputes only the places whose deduplicated rows changed, from the staging
-table, and deletes places left with no rows.
+table, and deletes places left with no rows (each rewritten bucket carries a
+marker row, so even a bucket left empty is replaced).
 """
 
 from __future__ import annotations
@@ -21,22 +22,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import dedup, summary
 from skyledger.schemas import DEDUP_KEY, PLACE_KEY, RAW_SCHEMA, STAGING_SCHEMA
+from skyledger.sources.tables import overwrite_buckets, with_bucket_markers
 
 
 def _bucket(cols: tuple[str, ...], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: tuple[str, ...],
                     how: str = "left_semi") -> DataFrame:
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
@@ -88,8 +80,8 @@ class MaintainedStaging:
         losers = _null_safe_semi(stored, winners, DEDUP_KEY)
         changed = winners.select(*PLACE_KEY).unionByName(losers.select(*PLACE_KEY)).distinct() \
             .checkpoint()
-        _overwrite_buckets(merged.drop("_new").select(*STAGING_SCHEMA.names, "_source_id",
-                                                      "_bucket"), self.path)
+        overwrite_buckets(merged.drop("_new").select(*STAGING_SCHEMA.names, "_source_id",
+                                                     "_bucket"), self.path)
         return changed
 
 
@@ -104,11 +96,14 @@ class MaintainedMart:
         return mart.withColumn("_bucket", _bucket(PLACE_KEY, self.buckets))
 
     def build(self, staged: DataFrame) -> None:
-        mart = self._shape(summary.location_summary(staged))
+        mart = self._shape(summary.location_summary(staged)).withColumn("_live", F.lit(True))
         mart.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).where(F.col("_live")).drop("_live")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("_bucket")
+        return self._stored(spark).drop("_bucket")
 
     def merge(self, spark: SparkSession, staged: DataFrame, changed_places: DataFrame) -> int:
         """Recomputes the corrected places fed by ``changed_places`` and upserts them;
@@ -123,8 +118,9 @@ class MaintainedMart:
         corrected = summary.correct_default(staged)
         recomputed = self._shape(summary.summarize_locations(
             _null_safe_semi(corrected, affected, PLACE_KEY)))
-        stored = spark.read.parquet(self.path).where(F.col("_bucket").isin(touched))
+        stored = self._stored(spark).where(F.col("_bucket").isin(touched))
         kept = _null_safe_semi(stored, affected, PLACE_KEY, how="left_anti")
-        new_buckets = kept.unionByName(recomputed).checkpoint()
-        _overwrite_buckets(new_buckets, self.path)
+        # Marker rows make sure a bucket whose places all emptied is rewritten.
+        new_buckets = with_bucket_markers(kept.unionByName(recomputed), touched).checkpoint()
+        overwrite_buckets(new_buckets, self.path)
         return affected.count()

@@ -207,7 +207,9 @@ class KeyedTable:
     ``upsert`` combines incoming rows with the stored rows of the buckets they
     touch (``combine`` maps the stacked rows to one row per key) and rewrites
     only those buckets.  With an order-independent ``combine`` such as a
-    min or max, replaying the same rows leaves the table unchanged.
+    min or max, replaying the same rows leaves the table unchanged.  Every
+    rewritten bucket also gets one marker row (``_live`` false), so a bucket
+    whose keys were all removed is still overwritten; readers skip markers.
     """
 
     location: str
@@ -226,7 +228,7 @@ class KeyedTable:
         df = spark.read.parquet(self.location)
         if buckets is not None:
             df = df.where(F.col("_bucket").isin(buckets))
-        return df
+        return df.where(F.col("_live")).drop("_live")
 
     def touched(self, rows: DataFrame) -> list[int]:
         """Bucket numbers of ``rows`` (at most ``buckets`` values reach the driver)."""
@@ -250,11 +252,24 @@ class KeyedTable:
             stacked = stored.unionByName(incoming)
         else:
             stacked = incoming
-        merged = combine(stacked).checkpoint()
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.write.mode("overwrite").partitionBy("_bucket").parquet(self.location)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        merged = with_bucket_markers(combine(stacked), touched).checkpoint()
+        overwrite_buckets(merged, self.location)
         return touched
+
+
+def with_bucket_markers(rows: DataFrame, buckets: list[int]) -> DataFrame:
+    """Adds ``_live`` (true) to ``rows`` and one marker row (``_live`` false) per bucket."""
+    markers = rows.sparkSession.createDataFrame([(b, False) for b in buckets],
+                                                "_bucket int, _live boolean")
+    return rows.withColumn("_live", F.lit(True)).unionByName(markers, allowMissingColumns=True)
+
+
+def overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replaces only the ``_bucket`` partitions present in ``df``."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

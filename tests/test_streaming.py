@@ -117,3 +117,30 @@ def test_quarantine_and_append_split_every_delivery(spark, sf0001, scratch_dir):
     responses = reports.api_responses(spark, sf0001)
     result = jobs.ingest(spark, responses, raw, rejects, batch_key="one")
     assert result.appended + result.rejected == responses.count()
+
+
+def test_streamed_mart_moves_a_key_to_an_earlier_delivery(spark, scratch_dir):
+    import datetime as dt
+    t = dt.datetime(2025, 3, 1, 12, 0)
+
+    def batch(response_id, landed_day, country):
+        values = {c: None for c in DATA_COLUMNS}
+        values.update(location_name="A", location_country=country, observation_timestamp=t,
+                      current_temperature_celsius=1.0)
+        landed = dt.datetime(2025, 3, landed_day, tzinfo=dt.timezone.utc)
+        row = (response_id, landed, *[values[c] for c in DATA_COLUMNS])
+        schema = ("response_id long, landed_at timestamp, "
+                  + ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                              for f in RAW_SCHEMA.fields if f.name in DATA_COLUMNS))
+        return S._first_delivery(spark.createDataFrame([row], schema))
+
+    firsts = S.first_delivery_table(f"{scratch_dir}/f", buckets=64)
+    mart = S.mart_table(f"{scratch_dir}/m", buckets=64)
+    S.update_mart(spark, batch(2, 5, "X"), firsts, mart)
+    # a delivery that landed earlier arrives later and becomes the first one
+    S.update_mart(spark, batch(1, 3, "Y"), firsts, mart)
+    got = {(r["location_name"], r["location_country"]): r["record_count"]
+           for r in S.read_mart(spark, mart).collect()}
+    assert got == {("A", "Y"): 1}
+    assert [r["response_id"] for r in
+            firsts.read(spark).select("_first.response_id").collect()] == [1]

@@ -104,3 +104,25 @@ def test_incremental_merges_equal_a_rebuild(spark, sf001, scratch_dir):
     got_s, got_m = staging.read(spark), mart.read(spark).select(*full_mart.columns)
     assert got_s.exceptAll(full_staged).count() == 0 and full_staged.exceptAll(got_s).count() == 0
     assert got_m.exceptAll(full_mart).count() == 0 and full_mart.exceptAll(got_m).count() == 0
+
+
+def _raw_row(rid, name, country, ts):
+    values = {c: None for c in RAW_SCHEMA.names}
+    values.update(id=rid, location_name=name, location_country=country,
+                  observation_timestamp=ts, current_temperature_celsius=float(rid),
+                  created_at=dt.datetime(2025, 8, 1))
+    return tuple(values[c] for c in RAW_SCHEMA.names)
+
+
+def test_mart_merge_deletes_a_place_left_without_rows(spark, scratch_dir):
+    t = dt.datetime(2025, 3, 1, 12, 0)
+    staging = MaintainedStaging(f"{scratch_dir}/s", buckets=64)
+    mart = MaintainedMart(f"{scratch_dir}/m", buckets=64)
+    staging.build(spark.createDataFrame([_raw_row(10, "A", "X", t)], RAW_SCHEMA))
+    mart.build(staging.read(spark))
+    # a later-stored row with a lower id takes over the key, in another country
+    changed = staging.merge(spark, spark.createDataFrame([_raw_row(5, "A", "Y", t)], RAW_SCHEMA))
+    mart.merge(spark, staging.read(spark), changed)
+    got = {(r["location_name"], r["location_country"]): r["record_count"]
+           for r in mart.read(spark).collect()}
+    assert got == {("A", "Y"): 1}
