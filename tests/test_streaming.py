@@ -90,16 +90,17 @@ def test_stream_dedup_and_summary_equal_batch(spark, sf0001, landed, scratch_dir
 
 def test_stream_latest_and_hourly_counts_equal_batch(spark, sf0001, landed, scratch_dir):
     serving = S.latest_table(f"{scratch_dir}/latest", buckets=8)
-    hourly_log = AppendTable(f"{scratch_dir}/hourly")
+    hourly = S.hourly_counts_table(f"{scratch_dir}/hourly", buckets=8)
     S.start_latest(spark, landed, f"{scratch_dir}/c1", serving,
                    max_files_per_trigger=2).awaitTermination()
-    S.start_hourly_fetch_counts(spark, landed, f"{scratch_dir}/c2", hourly_log,
+    S.start_hourly_fetch_counts(spark, landed, f"{scratch_dir}/c2", hourly,
                                 max_files_per_trigger=2).awaitTermination()
     responses = reports.api_responses(spark, sf0001)
-    hourly = responses.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start")).agg(
+    expected_hourly = responses.groupBy(
+        F.date_trunc("hour", "fetched_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_distinct("response_id").alias("responses"),
         F.sum((F.col("status_code") != 200).cast("long")).alias("failures"))
-    _same(S.read_hourly_fetch_counts(spark, hourly_log), hourly)
+    _same(S.read_hourly_fetch_counts(spark, hourly), expected_hourly)
     flat = payloads.flatten_payloads(responses, keep=("response_id", "landed_at")) \
         .where(F.col("observation_timestamp").isNotNull())
     newest = flat.groupBy("location_name", "location_country", "location_region").agg(
