@@ -46,6 +46,11 @@ def _write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty when it is missing)."""
+    return _list_names(spark, path)
+
+
 def _list_names(spark: SparkSession, path: str) -> list[str]:
     fs, jvm_path = _fs(spark, path)
     if not fs.exists(jvm_path):

@@ -145,3 +145,21 @@ def test_streamed_mart_moves_a_key_to_an_earlier_delivery(spark, scratch_dir):
     assert got == {("A", "Y"): 1}
     assert [r["response_id"] for r in
             firsts.read(spark).select("_first.response_id").collect()] == [1]
+
+
+def test_compacted_first_deliveries_read_the_same(spark, sf0001, scratch_dir):
+    responses = reports.api_responses(spark, sf0001)
+    cut = F.lit("2025-07-01").cast("timestamp")
+    landing = f"{scratch_dir}/landing"
+    responses.where(F.col("landed_at") < cut).coalesce(1).write.parquet(f"{landing}/part=1")
+    log = AppendTable(f"{scratch_dir}/log")
+    S.start_dedup(spark, landing, f"{scratch_dir}/ckpt", log).awaitTermination()
+    through = S.compact_dedup(spark, log, f"{scratch_dir}/snap")
+    assert through is not None
+    responses.where(F.col("landed_at") >= cut).coalesce(1).write.parquet(f"{landing}/part=2")
+    S.start_dedup(spark, landing, f"{scratch_dir}/ckpt", log).awaitTermination()
+    expected = _first_deliveries(spark, sf0001)
+    _same(S.read_dedup(spark, log, f"{scratch_dir}/snap"), expected)
+    _same(S.read_dedup(spark, log), expected)
+    S.compact_dedup(spark, log, f"{scratch_dir}/snap")
+    _same(S.read_dedup(spark, log, f"{scratch_dir}/snap"), expected)
