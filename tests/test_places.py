@@ -86,6 +86,19 @@ def test_groups_are_transitive(spark):
     assert got == {10: 10, 11: 10, 12: 10, 13: 13}
 
 
+def test_long_chain_settles_in_few_rounds(spark):
+    # a made-up path of 64 vertices whose ids fall along the path, plus a
+    # separate pair: plain neighbour propagation would need 63 rounds
+    n = 64
+    ids = [1000 - i for i in range(n)] + [5, 7]
+    vertices = spark.createDataFrame([(i,) for i in ids], "id long")
+    edges = spark.createDataFrame(
+        [(ids[i], ids[i + 1]) for i in range(n - 1)] + [(7, 5)], "src long, dst long")
+    got = {r["id"]: r["label"]
+           for r in places.connected_components(vertices, edges, max_rounds=10).collect()}
+    assert got == {**{i: 1000 - (n - 1) for i in ids[:n]}, 5: 5, 7: 5}
+
+
 def _lloyd(ids, pts, k=8, rounds=100):
     seen, centres = set(), []
     for p in pts:
