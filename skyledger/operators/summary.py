@@ -134,12 +134,21 @@ def hottest_per_country(corrected: DataFrame, top: int = 10) -> DataFrame:
 
 
 def rank_locations_by_pm25(mart: DataFrame) -> DataFrame:
-    """Dense rank of each country's places by their rounded mean PM2.5, highest first."""
+    """Dense rank of each country's places by their rounded mean PM2.5, highest first.
+
+    A dense rank depends only on the distinct values, so the window runs over
+    distinct (country, mean) pairs, bounded by the range of two-decimal means
+    rather than by the number of places in a country, and the ranks are
+    joined back to the places.
+    """
     rows = mart.where(F.col("location_country").isNotNull()
                       & F.col("avg_air_quality_pm2_5").isNotNull())
+    values = rows.select("location_country", "avg_air_quality_pm2_5").distinct()
     w = Window.partitionBy("location_country").orderBy(F.col("avg_air_quality_pm2_5").desc())
-    return rows.select(*PLACE_KEY, "avg_air_quality_pm2_5",
-                       F.dense_rank().over(w).alias("pm25_rank"))
+    ranks = values.select("location_country", "avg_air_quality_pm2_5",
+                          F.dense_rank().over(w).alias("pm25_rank"))
+    return rows.join(ranks, ["location_country", "avg_air_quality_pm2_5"]).select(
+        *PLACE_KEY, "avg_air_quality_pm2_5", "pm25_rank")
 
 
 def epa_index_distribution(corrected: DataFrame) -> DataFrame:
