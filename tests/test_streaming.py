@@ -7,7 +7,8 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.summary import location_summary
+from skyledger.operators.summary import correct_default, location_summary, \
+    pm25_daily_exceedance
 from skyledger.plans import jobs, reports
 from skyledger.schemas import DATA_COLUMNS, QUARANTINE_SCHEMA, RAW_SCHEMA, STAGING_RENAMES
 from skyledger.sources import payloads
@@ -88,6 +89,30 @@ def test_stream_dedup_and_summary_equal_batch(spark, sf0001, landed, scratch_dir
     _same(S.read_mart(spark, mart), location_summary(as_staged))
 
 
+def test_pm25_alerts_cover_every_crossing_once(spark, sf0001, landed, scratch_dir):
+    expected = _first_deliveries(spark, sf0001).drop("response_id") \
+        .withColumnsRenamed(STAGING_RENAMES)
+    final = pm25_daily_exceedance(correct_default(expected))
+    assert final.count() > 0
+    key = ["location_name", "location_country", "location_region", "obs_date"]
+    # several micro-batches: alerts may also hold days that crossed and fell back
+    firsts = S.first_delivery_table(f"{scratch_dir}/firsts", buckets=8)
+    alerts = S.alerts_table(f"{scratch_dir}/alerts", buckets=8)
+    for _ in range(2):
+        S.start_pm25_alerts(spark, landed, f"{scratch_dir}/ckpt", firsts, alerts,
+                            max_files_per_trigger=2).awaitTermination()
+    raised = S.read_alerts(spark, alerts)
+    assert raised.count() == raised.select(*key).distinct().count()
+    assert raised.where(F.col("mean_pm2_5") <= 35.0).count() == 0
+    assert final.select(*key).exceptAll(raised.select(*key)).count() == 0
+    # one micro-batch: exactly the days above the limit
+    firsts1 = S.first_delivery_table(f"{scratch_dir}/firsts1", buckets=8)
+    alerts1 = S.alerts_table(f"{scratch_dir}/alerts1", buckets=8)
+    S.start_pm25_alerts(spark, landed, f"{scratch_dir}/ckpt1", firsts1,
+                        alerts1).awaitTermination()
+    _same(S.read_alerts(spark, alerts1).drop("raised_in_batch"), final)
+
+
 def test_stream_latest_and_hourly_counts_equal_batch(spark, sf0001, landed, scratch_dir):
     serving = S.latest_table(f"{scratch_dir}/latest", buckets=8)
     hourly = S.hourly_counts_table(f"{scratch_dir}/hourly", buckets=8)
