@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import dedup, summary
-from skyledger.schemas import DATA_COLUMNS, RAW_SCHEMA
+from skyledger.schemas import DATA_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA
 from skyledger.sources import payloads
-from skyledger.sources.tables import AppendTable, PublishedTable, publish_if_missing, \
-    publish_table, read_published
+from skyledger.sources.tables import AppendTable, PublishedTable, new_version, \
+    publish_if_missing, publish_table, read_published
 
 QUARANTINE_COLUMNS = ("response_id", "landed_at", "status_code", "payload", "reason")
 
@@ -140,6 +140,23 @@ def refresh_all(spark: SparkSession, responses: DataFrame, raw: AppendTable, roo
     return spark.createDataFrame(report, "step string, status string, rows bigint, seconds double")
 
 
+def refresh_and_log(spark: SparkSession, responses: DataFrame, raw: AppendTable, root: str,
+                    log: AppendTable, rejects: AppendTable | None = None) -> DataFrame:
+    """Runs ``refresh_all`` and appends its step report to ``log``; returns the log.
+
+    Each run is one batch of the log under a sortable run id, with the run's
+    start time, so step times and row counts can be compared across runs.
+    """
+    run_id = new_version()
+    started = dt.datetime.now(dt.timezone.utc)
+    report = refresh_all(spark, responses, raw, root, rejects)
+    log.ensure(spark)
+    log.write_batch(report.select(F.lit(run_id).alias("run_id"),
+                                  F.lit(started).cast("timestamp").alias("started_at"),
+                                  *RUN_LOG_SCHEMA.names[2:]), run_id)
+    return log.read(spark)
+
+
 def snapshot_readings(spark: SparkSession, raw: DataFrame, root: str,
                       refresh: bool = False) -> DataFrame:
     """The legacy readings table, stored if missing and replaced only on refresh."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import jobs, reports
-from skyledger.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA
+from skyledger.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import AppendTable, publish_table, read_published
 
@@ -49,6 +49,15 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
                             raw_table(work, data_dir), f"{work}/tables", quarantine_table(work))
 
 
+def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh run whose step report is appended to the run log; returns the log."""
+    work = new_work_dir(spark, "refresh-log")
+    return jobs.refresh_and_log(spark, reports.api_responses(spark, data_dir),
+                                raw_table(work, data_dir), f"{work}/tables",
+                                AppendTable(f"{work}/run_log", RUN_LOG_SCHEMA),
+                                quarantine_table(work))
+
+
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds staging in full under a fresh version, switches to it, returns it."""
     root = f"{new_work_dir(spark, 'staging')}/tables"

@@ -121,6 +121,11 @@ QUARANTINE_SCHEMA = _struct([
     ("response_id", "bigint"), ("landed_at", "timestamp"), ("status_code", "int"),
     ("payload", "string"), ("reason", "string")])
 
+# One row per step of a logged refresh run.
+RUN_LOG_SCHEMA = _struct([
+    ("run_id", "string"), ("started_at", "timestamp"), ("step", "string"),
+    ("status", "string"), ("rows", "bigint"), ("seconds", "double")])
+
 # Keys the ingest reads from a body, per object; everything else is drift.
 KNOWN_PAYLOAD_KEYS: dict[str, tuple[str, ...]] = {
     "": ("location", "current"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import jobs, reports
 from skyledger.plans.incremental import MaintainedMart, MaintainedStaging
-from skyledger.schemas import API_RESPONSES_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
+from skyledger.schemas import API_RESPONSES_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, \
+    RUN_LOG_SCHEMA
 from skyledger.sources.tables import AppendTable, publish_if_missing, publish_table, \
     read_published
 
@@ -83,6 +84,23 @@ def test_refresh_all_reports_each_step(spark, sf0001, scratch_dir):
     assert mart.agg(F.sum("record_count")).first()[0] == staged.count()
 
 
+def test_run_log_keeps_every_run(spark, sf0001, scratch_dir):
+    raw = AppendTable(f"{scratch_dir}/raw", RAW_SCHEMA, (f"{sf0001}/observations_raw.parquet",))
+    log = AppendTable(f"{scratch_dir}/run_log", RUN_LOG_SCHEMA)
+    responses = reports.api_responses(spark, sf0001)
+    for _ in range(2):
+        jobs.refresh_and_log(spark, responses, raw, f"{scratch_dir}/tables", log)
+    rows = log.read(spark).orderBy("run_id", "step").collect()
+    assert len(rows) == 6 and len({r["run_id"] for r in rows}) == 2
+    assert all(r["status"] == "ok" and r["seconds"] >= 0 for r in rows)
+    # the second run appends the same deliveries again; staging still keeps one per key
+    by_run = [{r["step"]: r["rows"] for r in rows if r["run_id"] == run}
+              for run in sorted({r["run_id"] for r in rows})]
+    assert by_run[0]["ingest"] == by_run[1]["ingest"]
+    assert by_run[0]["staging"] == by_run[1]["staging"]
+    assert rows[0]["started_at"] <= rows[-1]["started_at"]
+
+
 def test_failed_step_skips_the_rest(spark, scratch_dir):
     broken = AppendTable(f"{scratch_dir}/raw", RAW_SCHEMA, (f"{scratch_dir}/missing.parquet",))
     report = jobs.refresh_all(spark, _responses(spark, ["{}"]), broken, f"{scratch_dir}/t")
