@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import dedup, summary
-from skyledger.schemas import DATA_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA
+from skyledger.schemas import DATA_COLUMNS, RAW_SCHEMA
 from skyledger.sources import payloads
 from skyledger.sources.tables import AppendTable, PublishedTable, new_version, \
     publish_if_missing, publish_table, read_published
@@ -153,7 +153,7 @@ def refresh_and_log(spark: SparkSession, responses: DataFrame, raw: AppendTable,
     log.ensure(spark)
     log.write_batch(report.select(F.lit(run_id).alias("run_id"),
                                   F.lit(started).cast("timestamp").alias("started_at"),
-                                  *RUN_LOG_SCHEMA.names[2:]), run_id)
+                                  "step", "status", "rows", "seconds"), run_id)
     return log.read(spark)
 
 
