@@ -89,3 +89,22 @@ def test_rounding_follows_decimal_text_of_mean(spark):
     df = spark.createDataFrame([(1.005,), (-1.005,), (2.675,), (None,)], "x double")
     got = [r[0] for r in df.select(round_mean(F.col("x"))).collect()]
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("2.68"), None]
+
+
+def test_pm25_ranks_equal_a_brute_force_dense_rank(spark):
+    # made-up mart rows: ties within a country, a NULL country and a NULL mean
+    rows = [("a", "X", "r", Decimal("40.10")), ("b", "X", "r", Decimal("12.00")),
+            ("c", "X", None, Decimal("40.10")), ("d", "X", "r", Decimal("3.50")),
+            ("e", "Y", "s", Decimal("12.00")), ("f", None, "t", Decimal("99.00")),
+            ("g", "Y", "s", None), ("h", "Y", "u", Decimal("7.25"))]
+    mart = spark.createDataFrame(
+        rows, "location_name string, location_country string, location_region string, "
+              "avg_air_quality_pm2_5 decimal(38,2)")
+    want = set()
+    for name, country, region, value in rows:
+        if country is None or value is None:
+            continue
+        higher = {v for _, c, _, v in rows if c == country and v is not None and v > value}
+        want.add((name, country, region, value, len(higher) + 1))
+    got = {tuple(r) for r in summary.rank_locations_by_pm25(mart).collect()}
+    assert got == want
