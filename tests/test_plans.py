@@ -93,3 +93,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all(s == "struct<id:bigint,location_name:string,"
                                 "observation_timestamp:timestamp_ntz>" for s in schemas)
+
+
+def test_pm25_rank_windows_over_distinct_country_values(spark, sf0001):
+    # the dense rank's input is one row per (country, mean), not one per place
+    plan = reports.rank_locations_by_pm25(spark, sf0001)._jdf.queryExecution() \
+        .optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "dense_rank(" in line)
+    below = plan[at + 1].strip()
+    assert re.match(r"\+- Aggregate \[location_country#\d+, avg_air_quality_pm2_5#\d+\], ",
+                    below), below
