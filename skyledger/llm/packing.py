@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.words import among, slices, word_hashes
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PLACED = "doc_id bigint, piece int, length bigint, sequence_id bigint, offset bigint, done boolean"
 _GROUP_ROWS = 50_000
 _SLACK = 0.02
 _KNOWN_CHUNKS = 600_000
@@ -172,6 +173,27 @@ def _feed(small: list[int], others: list[list[int]], lengths: list[int], capacit
             return
 
 
+def _pack_group(capacity: int, level: int, last: bool):
+    """Pack one group; `done` is false for bins that the next level should pack again."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
+        lengths = rows["length"].tolist()
+        order, offsets, numbers, done = [], [], [], []
+        for members in pack(lengths, capacity):
+            at, fill = 0, sum(lengths[i] for i in members)
+            lead = rows.iloc[members[0]]
+            for i in members:
+                order.append(i)
+                offsets.append(at)
+                numbers.append(int(lead.doc_id) * 16 + level)
+                done.append(last or fill >= capacity * (1 - _SLACK))
+                at += lengths[i]
+        return rows.iloc[order].assign(sequence_id=numbers, offset=offsets, done=done)[
+            ["doc_id", "piece", "length", "sequence_id", "offset", "done"]]
+
+    return run
+
+
 def pack_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Place pieces (cut_pieces) into sequences of at most capacity tokens.
 
@@ -180,28 +202,13 @@ def pack_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     pieces = pieces.checkpoint()
     full = pieces.filter(F.col("length") >= capacity).select(
-        "doc_id", "piece", F.xxhash64("doc_id", "piece", F.lit("full")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+        "doc_id", "piece", (-1 - F.col("doc_id") * (1 << 20) - F.col("piece")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     rest = pieces.filter(F.col("length") < capacity).select("doc_id", "piece", "length")
     placed, groups, level = full, max(1, rest.count() // _GROUP_ROWS), 0
     while True:
         last = groups == 1
-        schema = "doc_id bigint, piece int, length bigint, sequence_id bigint, offset bigint, done boolean"
-
-        def run(rows: pd.DataFrame, last: bool = last, level: int = level) -> pd.DataFrame:
-            rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
-            lengths = rows["length"].tolist()
-            order, offsets, numbers, done = [], [], [], []
-            for members in pack(lengths, capacity):
-                at, fill = 0, sum(lengths[i] for i in members)
-                number = zlib.crc32(f"{level}.{rows.doc_id[members[0]]}".encode()) << 31 ^ int(rows.doc_id[members[0]]) * 64 + level
-                for i in members:
-                    order.append(i), offsets.append(at), numbers.append(number), done.append(last or fill >= capacity * (1 - _SLACK))
-                    at += lengths[i]
-            return rows.iloc[order].assign(sequence_id=numbers, offset=offsets, done=done)[
-                ["doc_id", "piece", "length", "sequence_id", "offset", "done"]]
-
         packed = (rest.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(groups)))
-                  .groupBy("part").applyInPandas(run, schema).checkpoint())
+                  .groupBy("part").applyInPandas(_pack_group(capacity, level, last), _PLACED).checkpoint())
         placed = placed.unionByName(packed.filter("done").select("doc_id", "piece", "sequence_id", "offset"))
         if last:
             return pieces.join(placed, ["doc_id", "piece"])
