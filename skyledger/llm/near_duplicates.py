@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import mix, slices, window_hashes, word_hashes
-from skyledger.operators.places import connected_components
 
 _REGISTERS = 160
 _BAND = 5
@@ -139,9 +138,33 @@ def _compare(percent: int):
     return run
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return connected_components(ends, edges)
+def connected(edges: DataFrame) -> DataFrame:
+    """The smallest id reachable from each end of (src, dst), as (id, label); smallest ids are left out.
+
+    In each round every vertex that has a smaller neighbour leaves the graph: its
+    smallest neighbour becomes its parent and takes over its other edges. Then each
+    vertex follows its parents, twice as far in every step.
+    """
+    edges = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).filter("src > dst")
+    parents = None
+    while True:
+        edges = edges.distinct().checkpoint()
+        if edges.isEmpty():
+            break
+        lowest = edges.groupBy("src").agg(F.min("dst").alias("parent"))
+        found = lowest.select(F.col("src").alias("id"), F.col("parent").alias("label"))
+        parents = found if parents is None else parents.unionByName(found)
+        edges = edges.join(lowest, "src").filter("dst > parent").select(F.col("dst").alias("src"), F.col("parent").alias("dst"))
+    if parents is None:
+        return edges.select(F.col("src").alias("id"), F.col("dst").alias("label"))
+    labels = parents.groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+    while True:
+        above = labels.select(F.col("id").alias("label"), F.col("label").alias("higher"))
+        stepped = labels.join(above, "label", "left").select(
+            "id", F.coalesce("higher", "label").alias("label"), F.col("higher").isNotNull().alias("moved")).checkpoint()
+        labels = stepped.select("id", "label")
+        if stepped.filter("moved").isEmpty():
+            return labels
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -165,7 +188,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ties = (ties.join(distinct.select(F.col("id").alias("src"), "size", "sketch"), "src")
             .join(distinct.select(F.col("id").alias("dst"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch")), "dst")
             .mapInArrow(_similar, "src bigint, dst bigint"))
-    families = _components(ties)
+    found = connected(ties)
+    families = found.unionByName(found.select(F.col("label").alias("id"), "label").distinct())
     blocks = families.groupBy("label").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     members = families.join(blocks, "label").select(
         F.col("id").alias("doc_id"), F.col("label").alias("family"), F.pmod(F.xxhash64("id"), "blocks").alias("block"))
@@ -174,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     others = sets.select("family", F.col("block").alias("other"), F.col("members").alias("others"))
     pairs = sets.join(others, "family").filter("block < other").select("members", "others").unionByName(
         sets.select("members", F.lit(None).cast(others.schema["others"].dataType).alias("others")))
-    groups = _components(pairs.mapInPandas(_compare(percent), "src bigint, dst bigint"))
+    groups = connected(pairs.mapInPandas(_compare(percent), "src bigint, dst bigint"))
     labels = distinct.join(groups, "id", "left").select("set_key", F.coalesce("label", "id").alias("component_id"))
     found = sketches.drop("sketch").join(labels, "set_key", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
