@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.quality import description_terms
 from skyledger.schemas import PLACE_KEY
-from skyledger.sources.tables import broadcast_if_small
-
-# Per-place statistics are broadcast to the readings only below this size;
-# above it the join shuffles and adaptive execution splits skewed places.
-STATS_BROADCAST_MAX_ROWS = 200_000
 
 
 def approx_distinct_places_per_day(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -60,48 +55,36 @@ def approx_top_terms(staged: DataFrame, k: int = 20, max_tracked: int = 10_000,
             .drop("_total"))
 
 
-def sigma_clipped_temperature(staged: DataFrame, sigmas: float = 3.0,
-                              max_rounds: int = 100) -> DataFrame:
+def sigma_clipped_temperature(staged: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per place: mean temperature after repeated ``sigmas``-sigma clipping.
 
-    Each round computes every place's mean and population standard deviation
-    over its remaining values (a grouped aggregate) and drops values further
-    than ``sigmas`` deviations from the mean.  The remaining values are
-    checkpointed each round; rounds stop when no place drops anything.
+    Readings are reduced once to counts per place and temperature.  What a place
+    keeps is always one range of temperatures, so only its two ends travel from
+    round to round.  Rounds stop when no place drops anything; a place whose
+    readings are all equal keeps them.
     """
-    values = staged.where(F.col("temperature_c").isNotNull()) \
-        .select(*PLACE_KEY, F.col("temperature_c").alias("x"))
-    key_cols = [F.col(c) for c in PLACE_KEY]
-    current = values.checkpoint()
-    history = []
-    for _ in range(max_rounds):
-        stats = current.groupBy(*PLACE_KEY).agg(
-            F.avg("x").alias("_m"), F.stddev_pop("x").alias("_s"), F.count(F.lit(1)).alias("_n"))
-        history.append(stats.select(*PLACE_KEY, "_n"))
-        stats = broadcast_if_small(
-            stats.select(*[F.col(c).alias(f"_g_{c}") for c in PLACE_KEY], "_m", "_s"),
-            STATS_BROADCAST_MAX_ROWS)
-        cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in PLACE_KEY]
-        joined = current.join(stats, cond, "inner")
-        kept = joined.where(F.abs(F.col("x") - F.col("_m")) <= F.lit(sigmas) * F.col("_s")) \
-            .select(*key_cols, "x").checkpoint()
-        removed = current.count() - kept.count()
-        current = kept
-        if removed == 0:
-            break
-    final = current.groupBy(*PLACE_KEY).agg(F.avg("x").alias("clipped_mean"),
-                                            F.count(F.lit(1)).alias("kept"))
-    counts = history[0]
-    for h in history[1:]:
-        counts = counts.unionByName(h)
-    # A round removed something exactly when the place's count fell, so the
-    # number of distinct counts minus one is the number of such rounds.
-    per_place = counts.groupBy(*PLACE_KEY).agg(
-        F.max("_n").alias("_start"), F.count_distinct("_n").alias("_levels"))
-    final = final.select(*[F.col(c).alias(f"_g_{c}") for c in PLACE_KEY], "clipped_mean", "kept")
-    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in PLACE_KEY]
-    kept = F.coalesce(F.col("kept"), F.lit(0))
-    return per_place.join(final, cond, "left").select(
-        *PLACE_KEY, "clipped_mean", kept.alias("kept"),
-        (F.col("_start") - kept).alias("removed"),
-        (F.col("_levels") - 1).cast("int").alias("rounds"))
+    values = (staged.where(F.col("temperature_c").isNotNull())
+              .groupBy(*PLACE_KEY, F.col("temperature_c").alias("x")).agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    state = values.groupBy(*PLACE_KEY).agg(
+        F.min("x").alias("low"), F.max("x").alias("high"), F.sum("n").alias("start"),
+        F.sum("n").alias("kept"), F.lit(0).alias("rounds"))
+    while True:
+        place = state.select(*[F.col(c).alias(f"_g_{c}") for c in PLACE_KEY], "low", "high", "start",
+                             F.col("kept").alias("before"), "rounds")
+        same = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in PLACE_KEY]
+        off = F.col("x") - F.col("low")
+        sums = (values.join(place, same).where(F.col("x").between(F.col("low"), F.col("high")))
+                .groupBy(*PLACE_KEY, "low", "high", "start", "before", "rounds")
+                .agg(F.sum("n").alias("kept"), (F.sum(F.col("n") * off) / F.sum("n")).alias("_mean"),
+                     (F.sum(F.col("n") * off * off) / F.sum("n")).alias("_square"),
+                     F.min("x").alias("_least"), F.max("x").alias("_most")))
+        reach = F.lit(sigmas) * F.sqrt(F.greatest(F.col("_square") - F.col("_mean") * F.col("_mean"), F.lit(0.0)))
+        mean, equal = F.col("low") + F.col("_mean"), F.col("_least") == F.col("_most")
+        state = sums.select(
+            *PLACE_KEY, F.when(equal, F.col("_least")).otherwise(mean).alias("clipped_mean"),
+            F.when(equal, F.col("_least")).otherwise(F.greatest("low", mean - reach)).alias("low"),
+            F.when(equal, F.col("_most")).otherwise(F.least("high", mean + reach)).alias("high"),
+            "start", "kept", (F.col("rounds") + (F.col("kept") < F.col("before")).cast("int")).alias("rounds"),
+            ((F.col("_least") < mean - reach) | (F.col("_most") > mean + reach)).alias("_open")).checkpoint()
+        if state.where(F.col("_open") & (F.col("low") < F.col("high"))).isEmpty():
+            return state.select(*PLACE_KEY, "clipped_mean", "kept", (F.col("start") - F.col("kept")).alias("removed"), "rounds")
