@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 # Shape of a local time accepted by the ingest: 'yyyy-M-d H:m', one or two
 # digits per field after the year and no seconds.
-LOCAL_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
+LOCAL_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})\z"
+
+
+# Casting alone would also take Java's type suffixes, as in '1.5d'.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def _number(text: Column) -> Column:
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def is_finite_number_text(text: Column) -> Column:
@@ -38,7 +42,7 @@ def coordinate_is_bad(text: Column) -> Column:
 
 def to_coordinate(text: Column) -> Column:
     """Latitude or longitude in degrees; an empty text gives NULL, 0 and '0' give 0.0."""
-    return F.nullif(text, F.lit("")).try_cast("double")
+    return _number(F.nullif(text, F.lit("")))
 
 
 def to_measure(text: Column) -> Column:
@@ -47,12 +51,12 @@ def to_measure(text: Column) -> Column:
 
 
 def to_index(text: Column) -> Column:
-    """An air-quality index as int, truncating any fraction toward zero."""
+    """An air-quality index as int, truncating any fraction toward zero; NULL beyond the int range."""
     return _number(text).try_cast("int")
 
 
 def to_rounded_int(text: Column) -> Column:
-    """Humidity or UV as int, rounding halves away from zero."""
+    """Humidity or UV as int, rounding halves away from zero; NULL beyond the int range."""
     return F.round(_number(text)).try_cast("int")
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.places import unicode_trim
 from skyledger.functions.aggregates import record_count
 from skyledger.functions.parsing import utc_date
 from skyledger.operators.summary import location_summary
@@ -122,7 +123,7 @@ def description_terms(staged: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_reading"),
         F.split("weather_description", ",").alias("_parts"))
     terms = rows.select("_reading", F.explode("_parts").alias("_t"))
-    term = F.lower(F.regexp_replace("_t", r"^\s+|\s+$", ""))
+    term = F.lower(unicode_trim(F.col("_t")))
     return terms.select("_reading", term.alias("term")).where(F.col("term") != "")
 
 

@@ -9,6 +9,7 @@ input partition, used to hand out dense ids.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from dataclasses import dataclass
 
@@ -135,6 +136,7 @@ def refresh_all(spark: SparkSession, responses: DataFrame, raw: AppendTable, roo
             rows = int(run())
             report.append((name, "ok", rows, time.monotonic() - start))
         except Exception:
+            logging.getLogger(__name__).exception("refresh step %s failed", name)
             failed = True
             report.append((name, "failed", None, time.monotonic() - start))
     return spark.createDataFrame(report, "step string, status string, rows bigint, seconds double")

@@ -10,6 +10,7 @@ passed to the transport only; it never appears in a column or a message.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -40,7 +41,7 @@ def http_transport(url: str, params: dict, headers: dict | None,
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace") if err.fp else None
         return err.code, body
-    except (urllib.error.URLError, TimeoutError):
+    except (OSError, http.client.HTTPException):
         return NO_ANSWER_STATUS, None
 
 

@@ -19,21 +19,25 @@ from skyledger.schemas import (BOUNDED_TEXT_COLUMNS, DATA_FIELDS, KNOWN_PAYLOAD_
 _V = "_body"
 
 
+def _whole_object(text: Column) -> Column:
+    """The text as a variant if it is one JSON object, with white space around it at most.
+
+    The parser ignores what follows a complete value, so the text is parsed as the
+    only item of a list that something must follow.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"body":['), text, F.lit('],"end":1}')))
+    alone = (F.try_variant_get(framed, "$.end", "int") == 1) & F.try_variant_get(framed, "$.body[1]", "variant").isNull()
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(framed, "$.body[0]", "variant"))
+
+
 def parse_payloads(df: DataFrame, col: str = "payload") -> DataFrame:
     """Adds the parsed body as a variant column ``_body`` (NULL when not one JSON object)."""
-    text = F.col(col)
-    trimmed = F.trim(text)
-    looks_whole = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = F.try_parse_json(text)
-    return df.withColumn(_V, F.when(looks_whole, parsed))
+    return df.withColumn(_V, _whole_object(F.col(col)))
 
 
 def is_complete_object(col: str = "payload") -> Column:
     """True when the text is one complete JSON object."""
-    text = F.col(col)
-    trimmed = F.trim(text)
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}")
-                      & F.try_parse_json(text).isNotNull(), F.lit(False))
+    return _whole_object(F.col(col)).isNotNull()
 
 
 def _leaf(f: Field) -> str:

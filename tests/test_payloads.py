@@ -122,6 +122,11 @@ def test_error_body_gives_all_nulls(spark):
     changed("location.timezone_id", "z" * 101),
     json.dumps(BASE)[:-20],
     json.dumps(BASE) + " trailing",
+    json.dumps(BASE) + " " + json.dumps(BASE),
+    json.dumps(BASE) + ", " + json.dumps(BASE),
+    json.dumps(BASE) + " junk}",
+    changed("current.temperature", "1.5d"),
+    changed("location.localtime", "2025-1-5 9:05\n"),
     "[1, 2]",
     None,
 ])
@@ -161,3 +166,8 @@ def test_round_trip_is_lossless(spark, sf001):
         .select(*DATA_COLUMNS)
     assert back.exceptAll(expected).count() == 0
     assert expected.exceptAll(back).count() == 0
+
+
+def test_white_space_around_a_body_is_ignored(spark):
+    row, reason = one(spark, "\t" + json.dumps(BASE) + "\r\n")
+    assert reason is None and row == BASE_ROW
