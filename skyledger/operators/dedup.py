@@ -87,7 +87,7 @@ def number_within_key(df: DataFrame, key: tuple[str, ...] = DEDUP_KEY,
     joined = local.join(offsets, part_cols, "inner")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_offset") + F.col("_local")).cast("int").alias("row_num"),
+        (F.col("_offset") + F.col("_local")).alias("row_num"),
         F.col("kept_id"))
 
 
@@ -102,13 +102,19 @@ def rank_duplicates(raw: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> Dat
     """id, name, local minute and row_num within (name, minute) in id order."""
     slim = raw.select("id", *DEDUP_KEY)
     return number_within_key(slim, chunk_size=chunk_size).select(
-        "id", *DEDUP_KEY, "row_num")
+        "id", *DEDUP_KEY, F.col("row_num").cast("int").alias("row_num"))
 
 
-def dropped_duplicates(raw: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Raw rows staging discards, each with the id of the row kept for its key."""
-    numbered = number_within_key(raw.select(*RAW_SCHEMA.names), chunk_size=chunk_size)
-    return numbered.where(F.col("row_num") > 1).select(*RAW_SCHEMA.names, "kept_id")
+def dropped_duplicates(raw: DataFrame) -> DataFrame:
+    """Raw rows staging discards, each with the id of the row kept for its key.
+
+    Only keys stored more than once are joined back, so the joined table is as
+    short as the list of repeated keys.
+    """
+    repeated = raw.groupBy(*[F.col(c).alias(f"_{c}") for c in DEDUP_KEY]).agg(
+        F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DEDUP_KEY]
+    return raw.join(repeated, [*same_key, F.col("id") > F.col("kept_id")]).select(*RAW_SCHEMA.names, "kept_id")
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:

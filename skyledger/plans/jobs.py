@@ -9,6 +9,7 @@ input partition, used to hand out dense ids.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import logging
 import time
 from dataclasses import dataclass
@@ -46,14 +47,13 @@ def assign_ids(df: DataFrame, first_id: int) -> DataFrame:
                        F.monotonically_increasing_id().alias("_mono"))
     counts = sorted((r["_part"], r["n"]) for r in
                     tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
+    rows = [0] * (counts[-1][0] + 1 if counts else 1)
     for part, n in counts:
-        offsets[part] = running
-        running += n
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
+        rows[part] = n
+    # One array literal, read by position: an id costs the same however many partitions there are.
+    offsets = F.lit(list(itertools.accumulate(rows, initial=0))).cast("array<bigint>")
     within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    new_id = F.lit(first_id) + offset_map[F.col("_part")] + within
+    new_id = F.lit(first_id) + offsets[F.col("_part")] + within
     return tagged.withColumn("id", new_id.cast("bigint")).drop("_part", "_mono")
 
 

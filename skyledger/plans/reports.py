@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import dedup, estimates, models, places, quality, summary, timeseries
+from skyledger.operators import dedup, estimates, history, models, places, quality, summary, timeseries
 from skyledger.schemas import API_RESPONSES_SCHEMA, RAW_SCHEMA
 from skyledger.sources import payloads
 from skyledger.sources.tables import broadcast_if_small, scan_table
@@ -233,6 +233,22 @@ def location_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.kmeans_locations(spark, locations(spark, data_dir), k=8)
 
 
+def link_readings_to_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed location that each raw reading belongs to, by distance or else by name."""
+    return places.link_readings(raw_history(spark, data_dir), locations(spark, data_dir), max_km=10.0)
+
+
+def observations_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated readings on one UTC time line, with the delay until each was stored."""
+    return history.observations_utc(raw_history(spark, data_dir))
+
+
+def query_place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which place the service resolved each query to, run by run."""
+    return history.query_place_history(payloads.flatten_payloads(
+        api_responses(spark, data_dir), keep=("response_id", "query", "fetched_at", "landed_at")))
+
+
 # --- estimates and models -------------------------------------------------------
 
 SPLIT_AT = dt.datetime(2025, 10, 1)

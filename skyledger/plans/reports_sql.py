@@ -579,3 +579,25 @@ FROM flat WHERE observation_timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY location_name, location_country, location_region
                            ORDER BY observation_timestamp DESC, landed_at DESC,
                                     response_id DESC) = 1"""
+
+
+# Each raw row's listed place: the nearest within 10 km, or by name where a coordinate is missing.
+LINKED_READINGS_SQL = """
+WITH sites AS (SELECT DISTINCT latitude, longitude FROM observations_raw
+               WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (SELECT s.latitude, s.longitude, l.location_id,
+                 2 * 6371.0 * asin(sqrt(least(1, pow(sin(radians(l.latitude - s.latitude) / 2), 2)
+                   + cos(radians(s.latitude)) * cos(radians(l.latitude))
+                   * pow(sin(radians(l.longitude - s.longitude) / 2), 2)))) AS km
+          FROM sites s JOIN locations l ON l.latitude BETWEEN s.latitude - 0.1 AND s.latitude + 0.1),
+nearest AS (SELECT * FROM pairs WHERE km <= 10
+            QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY km, location_id) = 1),
+named AS (SELECT location_name, country, region, min(location_id) AS location_id
+          FROM locations GROUP BY ALL)
+SELECT r.id, coalesce(n.location_id, m.location_id) AS location_id, n.km AS distance_km
+FROM observations_raw r
+LEFT JOIN nearest n ON r.latitude = n.latitude AND r.longitude = n.longitude
+LEFT JOIN named m ON (r.latitude IS NULL OR r.longitude IS NULL)
+  AND r.location_name IS NOT DISTINCT FROM m.location_name
+  AND r.location_country IS NOT DISTINCT FROM m.country
+  AND r.location_region IS NOT DISTINCT FROM m.region"""

@@ -162,6 +162,10 @@ class PublishedTable:
     rows: int
 
 
+# Data folders of the versions that this process has published.
+_published_here: set[str] = set()
+
+
 def _published_root(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -192,9 +196,30 @@ def publish_table(df: DataFrame, root: str, name: str) -> PublishedTable:
     rows = int(obs.get["rows"])
     # The commit point: readers switch to this version once its marker exists.
     _write_marker(spark, f"{base}/_published/v={version}", version)
+    _published_here.add(data_path)
     return PublishedTable(name, version, data_path, rows)
 
 
+def expire_versions(spark: SparkSession, root: str, name: str, keep: int = 1) -> list[str]:
+    """Deletes all but the newest ``keep`` versions of a published table; returns those deleted.
+
+    The current version always stays.  Only versions that this process published
+    are deleted; those of other runs are left to whoever wrote them.  A version's
+    marker goes first, so no reader picks a version whose files are going.
+    """
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    base = _published_root(root, name)
+    versions = sorted(n[len("v="):] for n in _list_names(spark, f"{base}/_published") if n.startswith("v="))
+    outdated = [v for v in versions[:-keep] if f"{base}/data/v={v}" in _published_here]
+    for version in outdated:
+        for path in (f"{base}/_published/v={version}", f"{base}/data/v={version}"):
+            fs, jvm_path = _fs(spark, path)
+            fs.delete(jvm_path, True)
+        _published_here.discard(f"{base}/data/v={version}")
+    return outdated
+
+
 def publish_if_missing(df: DataFrame, root: str, name: str, refresh: bool = False) -> str:
     """Publishes ``df`` only if the table does not exist yet or ``refresh`` is asked for.
     Returns the version that is current afterwards."""

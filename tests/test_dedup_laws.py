@@ -21,7 +21,7 @@ def test_chunked_numbering_equals_a_plain_window(spark, sf001):
 
 def test_dropped_rows_point_at_the_kept_row(spark, sf001):
     raw = reports.raw_history(spark, sf001)
-    dropped = dedup.dropped_duplicates(raw, chunk_size=5)
+    dropped = dedup.dropped_duplicates(raw)
     staged = dedup.staged_with_id(raw)
     assert dropped.count() + staged.count() == raw.count()
     kept_ids = staged.select(F.col("id").alias("kept_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from skyledger.plans import jobs, reports
 from skyledger.plans.incremental import MaintainedMart, MaintainedStaging
 from skyledger.schemas import API_RESPONSES_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, \
     RUN_LOG_SCHEMA
-from skyledger.sources.tables import AppendTable, publish_if_missing, publish_table, \
+from skyledger.sources.tables import AppendTable, expire_versions, publish_if_missing, publish_table, \
     read_published
 
 
@@ -37,6 +38,32 @@ def test_snapshot_is_created_once_and_replaced_only_on_refresh(spark, scratch_di
     assert read_published(spark, scratch_dir, "r").count() == 7
 
 
+def test_outdated_versions_go_and_the_current_one_stays(spark, scratch_dir):
+    versions = [publish_table(spark.range(n), scratch_dir, "t").version for n in (1, 2, 3)]
+    assert expire_versions(spark, scratch_dir, "t", keep=5) == []
+    assert expire_versions(spark, scratch_dir, "t", keep=2) == versions[:1]
+    assert expire_versions(spark, scratch_dir, "t", keep=1) == versions[1:2]
+    assert expire_versions(spark, scratch_dir, "t", keep=1) == []
+    assert os.listdir(f"{scratch_dir}/t/data") == [f"v={versions[2]}"]
+    assert read_published(spark, scratch_dir, "t").count() == 3
+    with pytest.raises(ValueError):
+        expire_versions(spark, scratch_dir, "t", keep=0)
+
+
+def test_versions_of_other_runs_are_not_deleted(spark, scratch_dir, monkeypatch):
+    for n in (1, 2):
+        publish_table(spark.range(n), scratch_dir, "t")
+    monkeypatch.setattr("skyledger.sources.tables._published_here", set())
+    assert expire_versions(spark, scratch_dir, "t") == []
+    assert len(os.listdir(f"{scratch_dir}/t/data")) == 2
+
+
+def test_ids_are_dense_over_empty_partitions(spark):
+    rows = spark.range(0, 100, 1, 10).where("id < 15 or id >= 70").withColumnRenamed("id", "x")
+    got = sorted((r["id"], r["x"]) for r in jobs.assign_ids(rows, 7).collect())
+    assert got == list(enumerate([*range(15), *range(70, 100)], 7))
+
+
 def test_rewriting_a_batch_replaces_it(spark, scratch_dir):
     table = AppendTable(f"{scratch_dir}/a", RAW_SCHEMA)
     raw = spark.createDataFrame([(1,) + (None,) * 24], RAW_SCHEMA)
