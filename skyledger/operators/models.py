@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schemas import PLACE_KEY
-from skyledger.sources.tables import broadcast_if_small
 
 # Per-place statistics are broadcast only below this many rows.
-STATS_BROADCAST_MAX_ROWS = 200_000
 
 POLLUTANTS = ("air_quality_co", "air_quality_no2", "air_quality_o3", "air_quality_so2",
               "air_quality_pm2_5", "air_quality_pm10")
@@ -101,10 +99,8 @@ def reading_anomaly_scores(staged: DataFrame, threshold: float = 3.0) -> DataFra
         *[F.avg(m).alias(f"_m_{m}") for m in measures],
         *[F.stddev_pop(m).alias(f"_s_{m}") for m in measures])
     keys = (*PLACE_KEY, "_month")
-    stats = broadcast_if_small(
-        stats.select(*[F.col(c).alias(f"_g_{c}") for c in keys],
-                     *[f"_{p}_{m}" for m in measures for p in ("m", "s")]),
-        STATS_BROADCAST_MAX_ROWS)
+    stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in keys],
+                         *[f"_{p}_{m}" for m in measures for p in ("m", "s")])
     cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in keys]
     joined = rows.join(stats, cond)
     zs = [F.when(F.col(f"_s_{m}") > 0,

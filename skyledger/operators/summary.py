@@ -36,9 +36,8 @@ def lowest_rule_per_name(rules: DataFrame) -> DataFrame:
 def correct_with_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Applies the rules table: per name its lowest-id rule, matched on the exact name.
 
-    ``rules`` should already be broadcast when its size is known to be small
-    (see ``skyledger.sources.tables.broadcast_if_small``); otherwise Spark
-    picks the join strategy and adaptive execution splits skewed names.
+    Spark picks the join from the measured size of the rules, and adaptive
+    execution splits skewed names.
     """
     best = lowest_rule_per_name(rules)
     joined = staged.join(best, staged["location_name"] == best["_rule_name"], "left")

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import dedup, estimates, history, models, places, quality, summary, timeseries
 from skyledger.schemas import API_RESPONSES_SCHEMA, RAW_SCHEMA
 from skyledger.sources import payloads
-from skyledger.sources.tables import broadcast_if_small, scan_table
-
-RULES_BROADCAST_MAX_ROWS = 100_000
+from skyledger.sources.tables import scan_table
 
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +56,7 @@ def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_summary_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """As location_summary, with corrections taken from the rules table."""
-    rules = broadcast_if_small(location_fixes(spark, data_dir), RULES_BROADCAST_MAX_ROWS)
-    fixed = summary.correct_with_rules(staged(spark, data_dir), rules)
+    fixed = summary.correct_with_rules(staged(spark, data_dir), location_fixes(spark, data_dir))
     return summary.summarize_locations(fixed)
 
 

@@ -77,13 +77,6 @@ def scan_table(spark: SparkSession, data_dir: str, name: str,
     return scan_parquet(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schema)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Marks ``df`` for broadcast only after counting it; larger inputs are left to
-    the planner (shuffle join, with adaptive execution splitting skewed keys)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """An append-only Parquet table: new batches under ``location``, plus optional
