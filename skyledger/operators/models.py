@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import PLACE_KEY
 
-# Per-place statistics are broadcast only below this many rows.
-
 POLLUTANTS = ("air_quality_co", "air_quality_no2", "air_quality_o3", "air_quality_so2",
               "air_quality_pm2_5", "air_quality_pm10")
 
