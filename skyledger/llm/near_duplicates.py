@@ -141,30 +141,21 @@ def _compare(percent: int):
 def connected(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each end of (src, dst), as (id, label); smallest ids are left out.
 
-    In each round every vertex that has a smaller neighbour leaves the graph: its
-    smallest neighbour becomes its parent and takes over its other edges. Then each
-    vertex follows its parents, twice as far in every step.
+    In each round every vertex links its smaller neighbours to the smallest of them, its
+    parent, and itself to its parent's parent. No link is lost on the way, and in the end
+    each vertex has one smaller neighbour, which has none.
     """
-    edges = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).filter("src > dst")
-    parents = None
+    edges = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).filter("src > dst").distinct().checkpoint()
     while True:
-        edges = edges.distinct().checkpoint()
-        if edges.isEmpty():
-            break
         lowest = edges.groupBy("src").agg(F.min("dst").alias("parent"))
-        found = lowest.select(F.col("src").alias("id"), F.col("parent").alias("label"))
-        parents = found if parents is None else parents.unionByName(found)
-        edges = edges.join(lowest, "src").filter("dst > parent").select(F.col("dst").alias("src"), F.col("parent").alias("dst"))
-    if parents is None:
-        return edges.select(F.col("src").alias("id"), F.col("dst").alias("label"))
-    labels = parents.groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-    while True:
-        above = labels.select(F.col("id").alias("label"), F.col("label").alias("higher"))
-        stepped = labels.join(above, "label", "left").select(
-            "id", F.coalesce("higher", "label").alias("label"), F.col("higher").isNotNull().alias("moved")).checkpoint()
-        labels = stepped.select("id", "label")
-        if stepped.filter("moved").isEmpty():
-            return labels
+        above = lowest.select(F.col("src").alias("parent"), F.col("parent").alias("higher"))
+        raised = lowest.join(above, "parent", "left").select(
+            "src", F.coalesce("higher", "parent").alias("dst"), F.col("higher").isNotNull().alias("moved"))
+        passed = edges.join(lowest, "src").filter("dst > parent").select(F.col("dst").alias("src"), F.col("parent").alias("dst"), F.lit(True).alias("moved"))
+        found = raised.unionByName(passed).groupBy("src", "dst").agg(F.max("moved").alias("moved")).checkpoint()
+        edges = found.select("src", "dst")
+        if found.filter("moved").isEmpty():
+            return edges.select(F.col("src").alias("id"), F.col("dst").alias("label"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
