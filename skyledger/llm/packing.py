@@ -23,6 +23,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from skyledger.llm.words import among, slices, word_hashes
 
@@ -36,14 +37,18 @@ _KNOWN_CHUNKS = 600_000
 class _Encoder:
     """Token ids of whole text columns, for a BPE tokenizer file with word ends.
 
-    Gives the ids of the tokenizers library without special tokens, several times
-    faster: tokens never span white space, so every distinct chunk between spaces
-    is encoded once, unknown ones together, and looked up by its hash afterwards.
+    Gives the ids of the tokenizers library, several times faster: tokens never span
+    white space, so every distinct chunk between spaces is encoded once, unknown ones
+    together, and looked up by its hash afterwards. Chunks that hold an added token,
+    such as an end mark, or white space beyond ASCII go through the library itself.
     """
 
     def __init__(self, path: str):
         with open(path) as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            settings = json.load(file)
+        vocabulary = settings["model"]["vocab"]
+        self.whole = Tokenizer.from_file(path)
+        self.special = regex.compile("|".join([r"[^\S\n]", *(regex.escape(x["content"]) for x in settings["added_tokens"])]))
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
@@ -59,14 +64,22 @@ class _Encoder:
         self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, chunks: list[str]) -> None:
+        special = [i for i, chunk in enumerate(chunks) if self.special.search(chunk)] if self.special.search("\n".join(chunks)) else []
+        exact = [x.ids for x in self.whole.encode_batch([chunks[i] for i in special], add_special_tokens=False)]
+        for i in special:
+            chunks[i] = ""
         text = unicodedata.normalize("NFC", "\n".join(chunks)).replace("\u03a3", "\u03c3").lower()
         lines = self.word.sub(r"\g<0> ", text)
         found = np.array(self.bpe.encode_ordinary(lines + "\n"), np.uint32)
         ends = np.flatnonzero(found == self.line_end)
         starts = np.append(0, ends[:-1] + 1)
+        lengths = ends - starts
+        starts[special] = len(found) + np.cumsum([0, *map(len, exact)])[:-1]
+        lengths[special] = [len(x) for x in exact]
+        found = np.concatenate([found, *(np.array(x, np.uint32) for x in exact)])
         order = np.argsort(both := np.append(self.hashes, hashes))
         self.starts = np.append(self.starts, starts + len(self.ids))[order]
-        self.lengths = np.append(self.lengths, ends - starts)[order]
+        self.lengths = np.append(self.lengths, lengths)[order]
         self.hashes, self.ids = both[order], np.append(self.ids, found)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
