@@ -3,8 +3,9 @@
 Pieces are first placed best fit, longest first. A local search over the bins
 that are over 2 % empty then moves pieces, or swaps one for one or two for one,
 whenever that raises the sum of squared fills; bins empty out and vanish.
-Bins that stay underfull go on to a next round with fewer, larger groups, so
-what groups waste is packed again until one group holds the rest.
+Bins that stay underfull are packed again in fewer groups of the same size, as
+long as that leaves at most half of their pieces. Otherwise the lengths do not
+fit together any better, and the bins stay as they are.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigi
 _PLACED = "doc_id bigint, piece int, length bigint, sequence_id bigint, offset bigint, done boolean"
 _GROUP_ROWS = 50_000
 _SLACK = 0.02
+_SEARCHED_BINS = 128
 _KNOWN_CHUNKS = 600_000
 
 
@@ -151,6 +153,13 @@ def pack(lengths: list[int], capacity: int, rounds: int = 20) -> list[list[int]]
     underfull = [bins[b] for left, b in room if left > capacity * _SLACK]
     closed = [b for left, b in room if left <= capacity * _SLACK]
     full = [bins[b] for b in sorted({*range(len(bins))} - {b for _, b in room}) + closed]
+    underfull.sort(key=lambda x: sum(lengths[i] for i in x))
+    parts = -(-len(underfull) // _SEARCHED_BINS)
+    return full + [x for part in range(parts) for x in _searched(underfull[part::parts], lengths, capacity, rounds)]
+
+
+def _searched(underfull: list[list[int]], lengths: list[int], capacity: int, rounds: int) -> list[list[int]]:
+    """The bins that remain after local search among them, which takes time with the square of their number."""
     for _ in range(rounds):
         underfull.sort(key=lambda x: sum(lengths[i] for i in x))
         before = [sum(lengths[i] for i in x) for x in underfull]
@@ -159,7 +168,7 @@ def pack(lengths: list[int], capacity: int, rounds: int = 20) -> list[list[int]]
         underfull = [x for x in underfull if x]
         if [sum(lengths[i] for i in x) for x in underfull] == before:
             break
-    return full + underfull
+    return underfull
 
 
 def _feed(small: list[int], others: list[list[int]], lengths: list[int], capacity: int) -> None:
@@ -186,7 +195,7 @@ def _feed(small: list[int], others: list[list[int]], lengths: list[int], capacit
             return
 
 
-def _pack_group(capacity: int, level: int, last: bool):
+def _pack_group(capacity: int, level: int):
     """Pack one group; `done` is false for bins that the next level should pack again."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
@@ -199,7 +208,7 @@ def _pack_group(capacity: int, level: int, last: bool):
                 order.append(i)
                 offsets.append(at)
                 numbers.append(int(lead.doc_id) * 16 + level)
-                done.append(last or fill >= capacity * (1 - _SLACK))
+                done.append(fill >= capacity * (1 - _SLACK))
                 at += lengths[i]
         return rows.iloc[order].assign(sequence_id=numbers, offset=offsets, done=done)[
             ["doc_id", "piece", "length", "sequence_id", "offset", "done"]]
@@ -217,13 +226,16 @@ def pack_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     full = pieces.filter(F.col("length") >= capacity).select(
         "doc_id", "piece", (-1 - F.col("doc_id") * (1 << 20) - F.col("piece")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     rest = pieces.filter(F.col("length") < capacity).select("doc_id", "piece", "length")
-    placed, groups, level = full, max(1, rest.count() // _GROUP_ROWS), 0
-    while True:
-        last = groups == 1
+    placed, waiting, level = full, rest.count(), 0
+    while waiting:
+        # hashing deals unevenly, so groups are planned a tenth smaller than they may be
+        groups = 1 if waiting <= _GROUP_ROWS else -(-waiting * 10 // (_GROUP_ROWS * 9))
         packed = (rest.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(groups)))
-                  .groupBy("part").applyInPandas(_pack_group(capacity, level, last), _PLACED).checkpoint())
-        placed = placed.unionByName(packed.filter("done").select("doc_id", "piece", "sequence_id", "offset"))
-        if last:
-            return pieces.join(placed, ["doc_id", "piece"])
-        rest = packed.filter("not done").select("doc_id", "piece", "length")
-        groups, level = groups // 8 if groups > 8 else 1, level + 1
+                  .groupBy("part").applyInPandas(_pack_group(capacity, level), _PLACED).checkpoint())
+        left = packed.filter("not done").count() if groups > 1 else 0
+        again = 0 < left <= waiting // 2
+        placed = placed.unionByName((packed.filter("done") if again else packed).select("doc_id", "piece", "sequence_id", "offset"))
+        if not again:
+            break
+        rest, waiting, level = packed.filter("not done").select("doc_id", "piece", "length"), left, level + 1
+    return pieces.join(placed, ["doc_id", "piece"])
