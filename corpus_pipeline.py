@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens into sequences of 4096."""
+    """Place every document's tokens into sequences of 4096; each row holds its token ids."""
     checkpoint_dir(spark)
     return packing.pack_sequences(packing.cut_pieces(docs, tokenizer_path()))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import unicodedata
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +27,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm.words import among, slices, word_hashes
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACED = "doc_id bigint, piece int, length bigint, sequence_id bigint, offset bigint, done boolean"
 _GROUP_ROWS = 50_000
 _SLACK = 0.02
@@ -116,7 +115,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_i
     """Tokenize whole texts, append end_id, and cut those over capacity.
 
     docs needs doc_id and text (null: empty). Returns doc_id, piece (from 0),
-    start (ids before it), length and ids_crc32 (of its little-endian 32-bit ids).
+    start (ids before it), length and ids (as little-endian 32-bit numbers).
     The tokenizer file must be at the same path on every machine.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +129,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_i
                 for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), first.tolist(), first[1:].tolist()):
                     for piece, at in enumerate(range(a, b, capacity)):
                         part = ids[at:min(b, at + capacity)]
-                        found.append((doc_id, piece, at - a, len(part), zlib.crc32(part)))
-                types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
+                        found.append((doc_id, piece, at - a, len(part), part.tobytes()))
+                types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)],
-                                                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+                                                 ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, _PIECES)
 
@@ -221,6 +220,7 @@ def pack_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     Adds sequence_id (any distinct numbers) and offset (gapless from 0 within a
     sequence). Every piece is placed once; full ones have a sequence to themselves.
+    Other columns, such as the ids, stay with their piece.
     """
     pieces = pieces.checkpoint()
     full = pieces.filter(F.col("length") >= capacity).select(

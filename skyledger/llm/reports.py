@@ -43,7 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096."""
-    return packing.pack_sequences(packing.cut_pieces(_table(spark, data_dir, "documents"), tokenizer_path()))
+    packed = packing.pack_sequences(packing.cut_pieces(_table(spark, data_dir, "documents"), tokenizer_path()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
