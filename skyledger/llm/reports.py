@@ -70,10 +70,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 16 equally long shards in random order."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    docs = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffle_into_shards(docs, 16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"),
+    return sharding.shuffle_into_shards(_table(spark, data_dir, "documents"), 16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 
 
