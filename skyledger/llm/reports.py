@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import language, leaks, near_duplicates, neighbours, packing, pii, repeats, sharding, toxicity, urls
+from skyledger.llm import (
+    fingerprints, language, leaks, near_duplicates, neighbours, packing, pii, repeats, sharding, succession, toxicity, urls)
 from skyledger.session import checkpoint_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -87,3 +88,22 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of each item's words they hold."""
     return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy that ends like the next one's beginning.
+
+    near_edited and near_next tell how much of the document its fingerprint finds in the
+    edited copy and in the next document.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    length = F.char_length("text")
+    edited = F.expr("concat(left(text, char_length(text) - char_length(text) div 4), left(next_value, char_length(text) div 4))")
+    found = succession.with_next(docs, "doc_id", "text").select(
+        "doc_id", length.cast("bigint").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        fingerprints.fingerprint("text").alias("fingerprint"), fingerprints.fingerprint(edited).alias("edited_fingerprint"),
+        fingerprints.fingerprint("next_value").alias("next_fingerprint"))
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
