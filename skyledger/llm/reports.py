@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    fingerprints, language, leaks, near_duplicates, neighbours, packing, pii, repeats, sharding, succession, toxicity, urls)
+    divergence, fingerprints, language, leaks, near_duplicates, neighbours, packing, pii, repeats, sharding, succession, toxicity, urls)
 from skyledger.session import checkpoint_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -107,3 +107,8 @@ def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms each prefers."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
