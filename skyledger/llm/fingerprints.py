@@ -137,33 +137,36 @@ def text_fingerprint(text: bytes) -> str:
     return base64.b64encode(np.concatenate([*even, chosen, np.array([(0, length, *sums)], np.uint32)]).astype("<u4").tobytes()).decode()
 
 
-def _comparable(cuts: list[tuple[int, ...]], limit: int, step: int) -> tuple[list[int], Prefixes]:
-    """Names and prefix hashes of the start, the cuts that any text would have there, and the end."""
-    kept = sorted((place, rank or -place, first, second) for rank, place, first, second in cuts[:-1]
-                  if (rank <= limit if rank else place % step == 0))
-    places, names, first, second = zip((0, 0, 0, 0), *kept, (cuts[-1][1], 1 << 32, *cuts[-1][2:]))
-    return names, Prefixes(places, (first, second))
+def _shared(left: list[tuple[int, ...]], right: list[tuple[int, ...]]) -> int:
+    """Bytes in spans that both texts have; each list has (name, place, hashes) of its cuts, from start to end."""
+    (names, *a), (others, *b) = zip(*left), zip(*right)
+    x, y = Prefixes(a[0], (a[1], a[2])), Prefixes(b[0], (b[1], b[2]))
+    where = {name: j for j, name in enumerate(others[:-1])}
+    i = found = 0
+    while i < len(names) - 1:
+        j = where.get(names[i])
+        steps = common_extension(x, i, y, j) if j is not None and same_span(x, i, y, j, 1) else 0
+        found += x.places[i + steps] - x.places[i]
+        i += max(steps, 1)
+    return found
 
 
 def text_likeness(a: str, b: str) -> float:
     """Share of the longer text that lies in passages of both, from 0 to 1, by their fingerprints.
 
     Passages may be moved. What lies between an edit and the next cut counts as changed.
+    Evenly spaced cuts are compared apart from chosen ones; the larger share counts.
     """
     if a == b:
         return 1.0
     both = [list(_RECORD.iter_unpack(base64.b64decode(x))) for x in (a, b)]
+    # only cuts that either text would have are comparable
     limit = min(max(x[0] for x in cuts) if sum(x[0] > 0 for x in cuts) == _CUTS else 1 << 32 for cuts in both)
     step = max(_step(cuts[-1][1]) for cuts in both)
-    (names, x), (others, y) = (_comparable(cuts, limit, step) for cuts in both)
-    where = {name: j for j, name in enumerate(others[:-1])}
-    i = shared = 0
-    while i < len(names) - 1:
-        j = where.get(names[i])
-        steps = common_extension(x, i, y, j) if j is not None and same_span(x, i, y, j, 1) else 0
-        shared += x.places[i + steps] - x.places[i]
-        i += max(steps, 1)
-    return shared / max(x.places[-1], y.places[-1])
+    start, ends = (0, 0, 0, 0), [(1 << 32, *cuts[-1][1:]) for cuts in both]
+    chosen = [[start, *(x for x in cuts if 0 < x[0] <= limit), end] for cuts, end in zip(both, ends)]
+    even = [[start, *((x[1], *x[1:]) for x in cuts[:-1] if not x[0] and x[1] % step == 0), end] for cuts, end in zip(both, ends)]
+    return max(_shared(*chosen), _shared(*even)) / max(end[1] for end in ends)
 
 
 @arrow_udf(StringType())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    divergence, fingerprints, language, leaks, near_duplicates, neighbours, packing, pii, repeats, sharding, succession, toxicity, urls)
+    codebooks, divergence, fingerprints, language, leaks, near_duplicates, neighbours, packing, pii, repeats, sharding, succession, toxicity, urls)
 from skyledger.session import checkpoint_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -112,3 +114,15 @@ def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and which terms each prefers."""
     return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every vector, its error, and the error summed over its label."""
+    vectors = _table(spark, data_dir, "embeddings")
+    books = codebooks.learn_codebooks(vectors)
+    listed = "" if books is None else ",".join(map(str, books.ravel().tolist()))
+    coded = codebooks.encode_vectors(vectors, np.zeros((4, 1, 1), np.int64) if books is None else books).checkpoint()
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"))
