@@ -20,7 +20,7 @@ def with_next(rows: DataFrame, key: str, value: str) -> DataFrame:
     ranges = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     borders = sorted(set(rows.approxQuantile("key", [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
     infinity = float("inf")
-    cut = Bucketizer(splits=[-infinity, *borders, infinity], inputCol="key", outputCol="range").transform(rows)
+    cut = Bucketizer(splits=[-infinity, *(borders or [0.0]), infinity], inputCol="key", outputCol="range").transform(rows)
     first = sorted(tuple(x) for x in cut.groupBy("range").agg(F.min("key")).collect())
     before = [(row[1], first[i - 1][0]) for i, row in enumerate(first)]
     guests = rows.sparkSession.createDataFrame(before, "key bigint, guest double")
