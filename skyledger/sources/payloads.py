@@ -22,12 +22,14 @@ _V = "_body"
 def _whole_object(text: Column) -> Column:
     """The text as a variant if it is one JSON object, with white space around it at most.
 
-    The parser ignores what follows a complete value, so the text is parsed as the
-    only item of a list that something must follow.
+    The parser ignores what follows a complete value, so the text is parsed as the first
+    item of a list whose second is the text's own hash. Only if the parser has read the
+    whole text, and found a single value in it, is the hash in its place.
     """
-    framed = F.try_parse_json(F.concat(F.lit('{"body":['), text, F.lit('],"end":1}')))
-    alone = (F.try_variant_get(framed, "$.end", "int") == 1) & F.try_variant_get(framed, "$.body[1]", "variant").isNull()
-    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(framed, "$.body[0]", "variant"))
+    mark = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(framed, "$[1]", "bigint") == mark
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def parse_payloads(df: DataFrame, col: str = "payload") -> DataFrame:

@@ -171,3 +171,11 @@ def test_round_trip_is_lossless(spark, sf001):
 def test_white_space_around_a_body_is_ignored(spark):
     row, reason = one(spark, "\t" + json.dumps(BASE) + "\r\n")
     assert reason is None and row == BASE_ROW
+
+
+@pytest.mark.parametrize("tail", [
+    '],"z":[{"b":2}', '],"end":1} and more', ',1],[', ',{}', '],"body":[{}', ' {}', '}', ',', ']', '\n// end'])
+def test_text_beyond_the_object_is_rejected(spark, tail):
+    for body in ('{"location":{"name":"X"}}', json.dumps(BASE)):
+        assert one(spark, body + tail) == (None, "body is not one complete JSON object")
+        assert one(spark, " \t\r\n" + body + " \n")[1] is None

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 
 from skyledger.operators import places
 from skyledger.plans import reports
+from skyledger.session import checkpoint_dir
 
 
 def _haversine(a, b):
@@ -94,8 +96,12 @@ def test_long_chain_settles_in_few_rounds(spark):
     vertices = spark.createDataFrame([(i,) for i in ids], "id long")
     edges = spark.createDataFrame(
         [(ids[i], ids[i + 1]) for i in range(n - 1)] + [(7, 5)], "src long, dst long")
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = len(os.listdir(folder))
     got = {r["id"]: r["label"]
-           for r in places.connected_components(vertices, edges, max_rounds=10).collect()}
+           for r in places.connected_components(vertices, edges).collect()}
+    # two checkpoints to start with and two for each round
+    assert len(os.listdir(folder)) - before <= 2 + 2 * 10
     assert got == {**{i: 1000 - (n - 1) for i in ids[:n]}, 5: 5, 7: 5}
 
 
