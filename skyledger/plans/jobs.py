@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import dedup, summary
-from skyledger.schemas import DATA_COLUMNS, RAW_SCHEMA
+from skyledger.schemas import DATA_COLUMNS, Field, MART_SCHEMA, OPTIONAL_COLUMNS, OPTIONAL_FIELDS, RAW_SCHEMA, STAGING_SCHEMA
 from skyledger.sources import payloads
+from skyledger.sources.catalog import register_table
 from skyledger.sources.tables import AppendTable, PublishedTable, new_version, \
     publish_if_missing, publish_table, read_published
 
@@ -68,26 +69,29 @@ def new_batch_key() -> str:
 
 def ingest(spark: SparkSession, responses: DataFrame, raw: AppendTable,
            rejects: AppendTable | None = None, batch_key: str | None = None,
-           created_at: dt.datetime | None = None) -> IngestResult:
+           created_at: dt.datetime | None = None,
+           optional: tuple[Field, ...] = ()) -> IngestResult:
     """Appends every loadable response as one raw row; reports the others.
 
     Each response is its own all-or-nothing batch: a rejected one appends
     nothing.  Redelivered responses are appended again (no upsert).  New ids
     are unique and above every stored id; ``created_at`` is the batch time.
     Writing the same ``batch_key`` again replaces that batch instead of adding it.
+    ``optional`` fields fill columns that the raw table has been extended by.
     """
     batch_key = batch_key or new_batch_key()
     raw.ensure(spark)
     # Parse once: the id count, the appended rows and the rejects all read
-    # this batch.  A lost block is recomputed from the responses.
+    # this batch, which keeps the text of rejected bodies only.  A lost block
+    # is recomputed from the responses.
     checked = payloads.with_rejection(responses).select(
-        *[c for c in QUARANTINE_COLUMNS if c != "reason"], "reason",
-        *payloads.flatten_columns()).persist(StorageLevel.MEMORY_AND_DISK)
+        "response_id", "landed_at", "status_code", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+        "reason", *payloads.flatten_columns(), *payloads.optional_columns(optional)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = checked.where(F.col("reason").isNull()).select(*DATA_COLUMNS)
+        good = checked.where(F.col("reason").isNull()).drop(*QUARANTINE_COLUMNS)
         first_id = raw.max_id(spark) + 1
         rows = assign_ids(good, first_id).withColumn("created_at", _batch_time(created_at))
-        appended = raw.write_batch(rows.select(*RAW_SCHEMA.names), batch_key)
+        appended = raw.write_batch(rows.select(*RAW_SCHEMA.names, *[f.raw for f in optional]), batch_key)
         rejected_rows = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         rejected = 0
         if rejects is not None:
@@ -100,6 +104,65 @@ def ingest(spark: SparkSession, responses: DataFrame, raw: AppendTable,
                         rejected_rows)
 
 
+def ingest_daily_runs(spark: SparkSession, responses: DataFrame, raw: AppendTable, log: AppendTable,
+                      before: dt.date | None = None) -> DataFrame:
+    """Loads each day's landed responses as a whole or not at all; returns the log of all runs.
+
+    A run is a calendar day (UTC) of landed_at. If one of its responses cannot be loaded,
+    none is, and the log names the one with the lowest response_id and its fault. Logged
+    days are not tried again. ``before`` leaves days from that date on to later calls, for
+    instance today, whose responses are still landing.
+
+    All days are decided in one pass. Ids follow the landing time, as if each day had run
+    on its own. The appended batch is named for the first of its days, so a call that
+    failed before it logged its runs can be repeated and replaces what it wrote.
+    """
+    log.ensure(spark)
+    raw.ensure(spark)
+    day = F.date_from_unix_date(F.expr("unix_seconds(landed_at) div 86400").cast("int"))
+    waiting = responses.withColumn("run_date", day).join(log.read(spark).select("run_date"), "run_date", "left_anti")
+    if before is not None:
+        waiting = waiting.where(F.col("run_date") < F.lit(before))
+    checked = payloads.with_rejection(waiting).select(
+        "run_date", "landed_at", "response_id", "reason", *payloads.flatten_columns()).checkpoint()
+    fault = F.min(F.when(F.col("reason").isNotNull(), F.struct("response_id", "reason")))
+    runs = checked.groupBy("run_date").agg(
+        F.count("*").alias("responses"), F.count("reason").alias("rejected"), fault.alias("fault")).select(
+        "run_date", F.when(F.col("rejected") == 0, "ok").otherwise("failed").alias("status"), "responses",
+        F.when(F.col("rejected") == 0, F.col("responses")).otherwise(0).alias("appended"), "rejected",
+        F.concat(F.lit("response "), "fault.response_id", F.lit(": "), "fault.reason").alias("error")).checkpoint()
+    if runs.isEmpty():
+        return log.read(spark)
+    accepted = (checked.join(runs.where("status = 'ok'").select("run_date"), "run_date", "left_semi")
+                .orderBy("landed_at", "response_id").checkpoint())
+    rows = assign_ids(accepted, raw.max_id(spark) + 1).withColumn("created_at", _batch_time(None))
+    first = runs.agg(F.min("run_date")).first()[0]
+    raw.write_batch(rows, f"runs-from-{first}")
+    log.write_batch(runs, f"from-{first}")
+    return log.read(spark)
+
+
+def extend_and_ingest(spark: SparkSession, responses: DataFrame, raw: AppendTable,
+                      rejects: AppendTable | None = None) -> AppendTable:
+    """Gives the raw table the optional columns and loads the responses with them."""
+    wider = raw.add_columns(spark, *OPTIONAL_COLUMNS)
+    ingest(spark, responses, wider, rejects, optional=OPTIONAL_FIELDS)
+    return wider
+
+
+def refresh_named_tables(spark: SparkSession, raw_location: str, root: str) -> tuple[str, ...]:
+    """Rebuilds staging and mart and makes them and the raw history readable by name.
+
+    Each table is built from the one before it, read by its name. The names stay the same
+    from refresh to refresh and always stand for complete tables.
+    """
+    names = "observations_raw", "observations_staged", "location_summary"
+    register_table(spark, names[0], raw_location, RAW_SCHEMA)
+    register_table(spark, names[1], publish_table(dedup.stage(spark.table(names[0])), root, names[1]).path, STAGING_SCHEMA)
+    register_table(spark, names[2], publish_table(summary.location_summary(spark.table(names[1])), root, names[2]).path, MART_SCHEMA)
+    return names
+
+
 def stage_and_publish(spark: SparkSession, raw: AppendTable, root: str,
                       name: str = "observations_staged") -> PublishedTable:
     """Rebuilds staging from the whole raw history and switches readers to it."""

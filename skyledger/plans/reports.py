@@ -277,3 +277,8 @@ def forecast_next_day_temperature(spark: SparkSession, data_dir: str) -> DataFra
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.reading_anomaly_scores(staged(spark, data_dir))
+
+
+def station_bias_vs_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's mean daily temperature against the sites within 100 km."""
+    return places.station_bias(staged(spark, data_dir))

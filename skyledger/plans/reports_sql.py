@@ -601,3 +601,46 @@ LEFT JOIN named m ON (r.latitude IS NULL OR r.longitude IS NULL)
   AND r.location_name IS NOT DISTINCT FROM m.location_name
   AND r.location_country IS NOT DISTINCT FROM m.country
   AND r.location_region IS NOT DISTINCT FROM m.region"""
+
+# Sites against the mean of their neighbours within 100 km, day by day.
+STATION_BIAS_SQL = "WITH " + STAGED_ROWS_CTE + """,
+days AS (
+  SELECT latitude, longitude, CAST(observation_timestamp AS DATE) AS day, avg(temperature_c) AS value
+  FROM staged
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND observation_timestamp IS NOT NULL
+    AND temperature_c IS NOT NULL
+  GROUP BY ALL),
+compared AS (
+  SELECT a.latitude, a.longitude, a.day, a.value, b.value AS other_value, struct_pack(x := b.latitude, y := b.longitude) AS other
+  FROM days a JOIN days b ON a.day = b.day AND (a.latitude <> b.latitude OR a.longitude <> b.longitude)
+  WHERE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 100),
+by_day AS (
+  SELECT latitude, longitude, day, any_value(value) AS value, avg(other_value) AS around
+  FROM compared GROUP BY latitude, longitude, day),
+others AS (
+  SELECT latitude, longitude, count(DISTINCT other) AS neighbours FROM compared GROUP BY latitude, longitude)
+SELECT latitude, longitude, count(*) AS compared_days, any_value(neighbours) AS neighbours,
+       avg(value) AS site_mean_c, avg(around) AS neighbours_mean_c, avg(value) - avg(around) AS mean_difference
+FROM by_day JOIN others USING (latitude, longitude)
+GROUP BY latitude, longitude"""
+
+# The mart as a refresh at each midnight publishes it, every version computed from scratch.
+MART_HISTORY_SQL = """
+WITH midnights AS (
+  SELECT CAST(unnest(generate_series(date_trunc('day', min(created_at)) + INTERVAL 1 DAY,
+                                     date_trunc('day', max(created_at)) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS TIMESTAMP) AS published_at
+  FROM observations_raw),
+kept AS (
+  SELECT published_at, r.* FROM midnights JOIN observations_raw r ON r.created_at < published_at
+  QUALIFY row_number() OVER (PARTITION BY published_at, location_name, observation_timestamp ORDER BY id) = 1),
+renamed AS (
+  SELECT * REPLACE (CASE WHEN location_name = 'Delhi' AND location_country <> 'India'
+                         THEN 'India' ELSE location_country END AS location_country,
+                    CASE WHEN location_name = 'Delhi' AND location_country <> 'India'
+                         THEN 'New Delhi' ELSE location_region END AS location_region)
+           RENAME (current_temperature_celsius AS temperature_c, humidity_percentage AS humidity_pct,
+                   precipitation_mm AS precip_mm)
+  FROM kept)
+""" + MART_SELECT.replace("SELECT ", "SELECT published_at, ", 1) + """
+FROM renamed GROUP BY published_at, location_name, location_country, location_region"""

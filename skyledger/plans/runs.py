@@ -8,10 +8,14 @@ read-only part of the same raw table, so nothing is copied.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.operators import mart_history
 from skyledger.plans import jobs, reports
-from skyledger.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA
+from skyledger.schemas import DAILY_RUN_SCHEMA, MART_HISTORY_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import AppendTable, publish_table, read_published
 
@@ -91,3 +95,32 @@ def payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows rebuilt into service bodies and flattened again."""
     return jobs.payload_roundtrip(reports.staged(spark, data_dir))
 
+
+def location_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every daily version of the mart; returns the history table."""
+    history = AppendTable(f"{new_work_dir(spark, 'history')}/location_summary_history", MART_HISTORY_SCHEMA)
+    mart_history.publish_history(reports.raw_history(spark, data_dir), history)
+    return history.read(spark)
+
+
+def ingest_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the landed responses day by day, whole days only; returns the log of the runs."""
+    work = new_work_dir(spark, "daily-runs")
+    return jobs.ingest_daily_runs(spark, reports.api_responses(spark, data_dir), raw_table(work, data_dir),
+                                  AppendTable(f"{work}/daily_runs", DAILY_RUN_SCHEMA))
+
+
+def extend_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extends the raw history by wind direction, cloud cover and felt temperature; returns all its rows."""
+    work = new_work_dir(spark, "extend")
+    return jobs.extend_and_ingest(spark, reports.api_responses(spark, data_dir), raw_table(work, data_dir),
+                                  quarantine_table(work)).read(spark)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns and rows of the raw history, staging and mart, each read by its catalog name."""
+    root = f"{new_work_dir(spark, 'catalog')}/tables"
+    names = jobs.refresh_named_tables(spark, f"{data_dir.rstrip('/')}/observations_raw.parquet", root)
+    found = [spark.table(name).agg(F.lit(name).alias("table_name"), F.lit(spark.table(name).columns).alias("column_names"),
+                                   F.count("*").alias("row_count")) for name in names]
+    return reduce(DataFrame.unionByName, found)

@@ -62,6 +62,14 @@ DATA_FIELDS: tuple[Field, ...] = (
           '$.current.air_quality["gb-defra-index"]', "index"),
 )
 
+# Fields the service sends beside those: the raw table can be extended by them.
+OPTIONAL_FIELDS: tuple[Field, ...] = (
+    Field("wind_degree", "wind_degree", "double", "$.current.wind_degree", "measure"),
+    Field("wind_dir", "wind_dir", "string", "$.current.wind_dir", "text"),
+    Field("cloudcover", "cloudcover", "double", "$.current.cloudcover", "measure"),
+    Field("feelslike", "feelslike", "double", "$.current.feelslike", "measure"),
+)
+
 DATA_COLUMNS: tuple[str, ...] = tuple(f.raw for f in DATA_FIELDS)
 
 # Raw columns renamed on the way to staging and readings.
@@ -104,6 +112,7 @@ def _struct(cols: list[tuple[str, str]]) -> T.StructType:
 RAW_SCHEMA = _struct(
     [("id", "bigint")] + [(f.raw, f.dtype) for f in DATA_FIELDS]
     + [("created_at", "timestamp_ntz")])
+OPTIONAL_COLUMNS = _struct([(f.raw, f.dtype) for f in OPTIONAL_FIELDS])
 STAGING_SCHEMA = _struct([(f.staged, f.dtype) for f in DATA_FIELDS] + [("created_at", "date")])
 READINGS_SCHEMA = _struct(
     [(f.staged, f.dtype) for f in DATA_FIELDS] + [("created_at", "timestamp_ntz")])
@@ -112,6 +121,9 @@ MART_SCHEMA = _struct(
     + [(f"avg_{m}", "decimal(38,2)") for m in MEAN_MEASURES]
     + [("last_observed_at", "timestamp_ntz"), ("record_count", "bigint")])
 
+# All versions of the mart, each under the time of the refresh that published it.
+MART_HISTORY_SCHEMA = T.StructType([T.StructField("published_at", T.TimestampNTZType(), True), *MART_SCHEMA])
+
 API_RESPONSES_SCHEMA = _struct([
     ("response_id", "bigint"), ("query", "string"), ("status_code", "int"),
     ("fetched_at", "timestamp"), ("landed_at", "timestamp"), ("payload", "string")])
@@ -126,6 +138,11 @@ RUN_LOG_SCHEMA = _struct([
     ("run_id", "string"), ("started_at", "timestamp"), ("step", "string"),
     ("status", "string"), ("rows", "bigint"), ("seconds", "double")])
 
+# One row per daily ingest run: loaded as a whole, or refused with the reason.
+DAILY_RUN_SCHEMA = _struct([
+    ("run_date", "date"), ("status", "string"), ("responses", "bigint"),
+    ("appended", "bigint"), ("rejected", "bigint"), ("error", "string")])
+
 # Keys the ingest reads from a body, per object; everything else is drift.
 KNOWN_PAYLOAD_KEYS: dict[str, tuple[str, ...]] = {
     "": ("location", "current"),

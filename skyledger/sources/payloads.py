@@ -152,6 +152,16 @@ def flatten_columns() -> list[Column]:
     return [_typed(f).cast(f.dtype).alias(f.raw) for f in DATA_FIELDS]
 
 
+def optional_columns(fields: tuple[Field, ...]) -> list[Column]:
+    """Further fields of the body, which never cause a rejection: what is no finite number is NULL."""
+    found = []
+    for f in fields:
+        text = F.try_variant_get(F.col(_V), f.path, "string")
+        value = text if f.kind == "text" else F.when(P.is_finite_number_text(text), P.to_measure(text))
+        found.append(value.cast(f.dtype).alias(f.raw))
+    return found
+
+
 def validate_responses(responses: DataFrame) -> DataFrame:
     """One row per response that cannot be loaded: response_id, landed_at, reason."""
     checked = with_rejection(responses)

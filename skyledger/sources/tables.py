@@ -15,9 +15,10 @@ Two kinds of table live under a caller-given root directory:
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def _write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    return "\n".join(row[0] for row in spark.read.text(path, wholetext=True).collect())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder (empty when it is missing)."""
     return _list_names(spark, path)
@@ -136,6 +142,33 @@ class AppendTable:
         counted.write.mode("overwrite").parquet(f"{self.location}/batch={batch_key}")
         return int(obs.get["rows"])
 
+    def with_stored_schema(self, spark: SparkSession) -> AppendTable:
+        """The table with the columns it has been given by ``add_columns``."""
+        versions = _list_names(spark, f"{self.location}/_schema")
+        if not versions:
+            return self
+        text = _read_text(spark, f"{self.location}/_schema/{max(versions)}")
+        return replace(self, schema=T.StructType.fromJson(json.loads(text)))
+
+    def add_columns(self, spark: SparkSession, *columns: T.StructField) -> AppendTable:
+        """The table with more columns at its end; later jobs get them by ``with_stored_schema``.
+
+        No stored file changes: Parquet files without a column read as NULL there. A
+        column that exists with the same type is left alone, with another type it raises.
+        """
+        self.ensure(spark)
+        table = self.with_stored_schema(spark)
+        known = {f.name: f.dataType for f in table.schema}
+        changed = [f.name for f in columns if known.get(f.name, f.dataType) != f.dataType]
+        if changed:
+            raise ValueError(f"columns exist with another type: {changed}")
+        added = [f for f in columns if f.name not in known]
+        if not added:
+            return table
+        schema = T.StructType([*table.schema, *added])
+        _write_marker(spark, f"{self.location}/_schema/v={new_version()}", schema.json())
+        return replace(self, schema=schema)
+
     def read_batch(self, spark: SparkSession, batch_key: str) -> DataFrame:
         reader = spark.read if self.schema is None else spark.read.schema(self.schema)
         return reader.parquet(f"{self.location}/batch={batch_key}")

@@ -51,6 +51,7 @@ CASES = {
     "unknown_observed_locations": (reports.unknown_observed_locations, sql.UNKNOWN_PLACES_SQL),
     "nearby_locations": (reports.nearby_locations, sql.NEARBY_PAIRS_SQL),
     "link_readings_to_locations": (reports.link_readings_to_locations, sql.LINKED_READINGS_SQL),
+    "station_bias_vs_neighbours": (reports.station_bias_vs_neighbours, sql.STATION_BIAS_SQL),
     "payload_roundtrip": (runs.payload_roundtrip, sql.ROUNDTRIP_SQL),
     "validate_responses": (reports.validate_responses, sql.REJECTED_RESPONSES_SQL),
     "flatten_payloads": (reports.flatten_payloads, sql.FLATTENED_PAYLOADS_SQL),
