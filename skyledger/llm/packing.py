@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.words import among, slices, word_hashes
+from skyledger.session import new_work_dir
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACED = "doc_id bigint, piece int, length bigint, sequence_id bigint, offset bigint, done boolean"
 _GROUP_ROWS = 50_000
+_GROUP_IDS = 1 << 20
 _SLACK = 0.02
 _SEARCHED_BINS = 128
 _KNOWN_CHUNKS = 600_000
@@ -194,19 +196,18 @@ def _feed(small: list[int], others: list[list[int]], lengths: list[int], capacit
             return
 
 
-def _pack_group(capacity: int, level: int):
+def _pack_group(capacity: int, first_id: int):
     """Pack one group; `done` is false for bins that the next level should pack again."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
         lengths = rows["length"].tolist()
         order, offsets, numbers, done = [], [], [], []
-        for members in pack(lengths, capacity):
+        for number, members in enumerate(pack(lengths, capacity), first_id + int(rows["part"][0]) * _GROUP_IDS):
             at, fill = 0, sum(lengths[i] for i in members)
-            lead = rows.iloc[members[0]]
             for i in members:
                 order.append(i)
                 offsets.append(at)
-                numbers.append(int(lead.doc_id) * 16 + level)
+                numbers.append(number)
                 done.append(fill >= capacity * (1 - _SLACK))
                 at += lengths[i]
         return rows.iloc[order].assign(sequence_id=numbers, offset=offsets, done=done)[
@@ -220,22 +221,26 @@ def pack_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     Adds sequence_id (any distinct numbers) and offset (gapless from 0 within a
     sequence). Every piece is placed once; full ones have a sequence to themselves.
-    Other columns, such as the ids, stay with their piece.
+    Other columns, such as the ids, stay with their piece: pieces are stored once in
+    columns, so that only their lengths are read until all have a place.
     """
-    pieces = pieces.checkpoint()
+    spark, folder = pieces.sparkSession, new_work_dir(pieces.sparkSession, "pieces")
+    pieces.write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.schema(pieces.schema).parquet(folder)
     full = pieces.filter(F.col("length") >= capacity).select(
-        "doc_id", "piece", (-1 - F.col("doc_id") * (1 << 20) - F.col("piece")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+        "doc_id", "piece", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")).checkpoint()
     rest = pieces.filter(F.col("length") < capacity).select("doc_id", "piece", "length")
-    placed, waiting, level = full, rest.count(), 0
+    placed, waiting, level, next_id = full, rest.count(), 0, 0
     while waiting:
         # hashing deals unevenly, so groups are planned a tenth smaller than they may be
         groups = 1 if waiting <= _GROUP_ROWS else -(-waiting * 10 // (_GROUP_ROWS * 9))
         packed = (rest.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(groups)))
-                  .groupBy("part").applyInPandas(_pack_group(capacity, level), _PLACED).checkpoint())
+                  .groupBy("part").applyInPandas(_pack_group(capacity, next_id), _PLACED).checkpoint())
         left = packed.filter("not done").count() if groups > 1 else 0
         again = 0 < left <= waiting // 2
         placed = placed.unionByName((packed.filter("done") if again else packed).select("doc_id", "piece", "sequence_id", "offset"))
         if not again:
             break
         rest, waiting, level = packed.filter("not done").select("doc_id", "piece", "length"), left, level + 1
+        next_id += groups * _GROUP_IDS
     return pieces.join(placed, ["doc_id", "piece"])
