@@ -50,9 +50,11 @@ def text_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     keep = letters > 0
     keep[1:] |= (letters[:-1] > 0) & (row[1:] == row[:-1])
     letters, row = letters[keep], row[keep]
-    first = np.concatenate([[True], row[1:] != row[:-1]]) if len(row) else np.zeros(0, bool)
-    at = np.flatnonzero(first)
-    letters, row = np.insert(letters, at, 0), np.insert(row, at, row[at])
+    change = row[1:] != row[:-1]
+    at = np.flatnonzero(np.append(True, change)[:len(row)])
+    ends = np.flatnonzero(np.append(change, True)[:len(row)] & (letters > 0))
+    frames, owner = np.append(ends + 1, at), np.append(row[ends], row[at])
+    letters, row = np.insert(letters, frames, 0), np.insert(row, frames, owner)
     alphabet = np.flatnonzero(np.bincount(letters, minlength=1))
     size = len(alphabet)
     rank = np.zeros(0x110000, np.int64 if size > 1000 else np.int32)
@@ -98,17 +100,16 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["lang", "vector"])
 
 
-def learn_languages(labelled: DataFrame, sample_rows: int = 50_000) -> dict[str, list[float]]:
+def learn_languages(labelled: DataFrame, sample_rows: int = 15_000) -> dict[str, list[float]]:
     """A prototype vector for each lang among the rows of (text, lang) that have both.
 
-    Learns from about sample_rows rows, chosen by a hash of the text; all rows if
-    there are fewer. One vector per partition and language leaves the tasks; the
-    driver gets one per language.
+    Learns from about sample_rows rows of each language, chosen by a hash of the text, and
+    from all rows of a language that has fewer. One vector per partition and language
+    leaves the tasks; the driver gets one per language.
     """
     rows = labelled.select("text", F.col("lang").cast("string")).dropna()
-    share = sample_rows / max(sample_rows, rows.count())
-    if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = rows.groupBy("lang").agg((F.lit(sample_rows) / F.count("*") * 1_000_000).alias("share"))
+    rows = rows.join(shares, "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "lang")
     parts = rows.mapInArrow(_bundled, "lang string, vector array<double>")
     sums = (parts.select("lang", F.posexplode("vector").alias("place", "value"))
             .groupBy("lang", "place").agg(F.sum("value").alias("value"))

@@ -22,6 +22,12 @@ _BLOCK_BYTES = 16 << 20
 _MATCHES = "doc_id bigint, item_id bigint, item_words int, covered int, coverage double, tiles int"
 
 
+def _free_windows(free: np.ndarray, size: int) -> np.ndarray:
+    """Where windows of `size` words start that hold no marked word."""
+    marked = np.append(0, np.cumsum(~free))
+    return np.flatnonzero(marked[size:] == marked[:-size])
+
+
 def tile(text: np.ndarray, item: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (start in text, start in item, length), longest first; ties go to the earliest start.
 
@@ -32,7 +38,7 @@ def tile(text: np.ndarray, item: np.ndarray, min_words: int) -> list[tuple[int,
     tiles, longest = [], min(len(text), len(item))
 
     def common(size: int) -> tuple[int, int] | None:
-        a, b = (np.flatnonzero(np.convolve(~free, np.ones(size, int), "valid") == 0) for free in (text_free, item_free))
+        a, b = _free_windows(text_free, size), _free_windows(item_free, size)
         if not len(a) or not len(b):
             return None
         left, right = window_hashes(text, size)[a], window_hashes(item, size)[b]
@@ -97,7 +103,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, min_co
     whose words are covered to min_coverage or more. Words are compared without
     case and punctuation; an item shorter than min_words must occur as a whole.
     Null and empty texts match nothing. The benchmark is sent to the tasks in
-    blocks of at most 16 MB of text, with one pass over the documents for each.
+    blocks of at most 16 MB of text, with one pass over the documents for each, whose
+    matches are stored before the next block is read.
     """
     sized = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna().distinct()
     total = sized.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -113,5 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, min_co
                 items += np.split(words, first[1:-1])
         hits = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
             _matcher(ids, items, min_words, min_coverage), _MATCHES)
+        if blocks > 1:
+            hits = hits.checkpoint()
         found = hits if found is None else found.unionByName(hits)
     return found

@@ -44,13 +44,40 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: F.length(x) > 5))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.9) -> DataFrame:
+def _split_tokens(labelled: DataFrame) -> DataFrame:
+    """Rows of (tokens, verdict) as (sure, mixed, verdict), so that few combinations remain.
+
+    `sure` holds the tokens that occur with one verdict only, `mixed` the others; of mixed
+    tokens that always occur together, only the first stays.
+    """
+    kinds = labelled.groupBy("tokens").agg(F.collect_set("verdict").alias("verdicts"))
+    each = kinds.select("tokens", "verdicts", F.explode("tokens").alias("token"))
+    rows = [F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(i), "tokens")) for i in range(2))]
+    tokens = each.groupBy("token").agg(F.array(*rows).alias("rows"), (F.size(F.array_distinct(F.flatten(F.collect_set("verdicts")))) == 1).alias("sure"))
+    first = tokens.filter("not sure").groupBy("rows").agg(F.min("token").alias("token"), F.lit(False).alias("sure"))
+    kept = tokens.filter("sure").select("token", "sure").unionByName(first.select("token", "sure"))
+    split = each.join(kept, "token").groupBy("tokens").agg(
+        F.collect_list(F.when(F.col("sure"), F.col("token"))).alias("sure"), F.collect_list(F.when(~F.col("sure"), F.col("token"))).alias("mixed"))
+    return labelled.join(split, "tokens").select("sure", "mixed", "verdict")
+
+
+def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.9, min_rows: int = 3) -> DataFrame:
     """Rules (antecedent array of tokens, verdict, confidence, support) from rows of (tokens, verdict).
 
-    A rule is dropped if a part of it already gives the same verdict with as much confidence.
+    A rule must hold in at least `min_rows` rows. It is dropped if a part of it already
+    gives the same verdict with as much confidence. For that reason a token that occurs
+    with one verdict only is a rule by itself and is kept out of longer ones, and tokens
+    that always occur together count as one. So a long path that many addresses share
+    costs no more than a short one.
     """
-    items = labelled.dropna().select(F.array_union("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
-    rules = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items).associationRules
+    split = _split_tokens(labelled.dropna()).checkpoint()
+    rows = split.count()
+    support = max(min_support, min_rows / max(rows, min_rows))
+    single = (split.select("verdict", F.explode("sure").alias("token")).groupBy("token", "verdict").count()
+              .select(F.array("token").alias("antecedent"), "verdict", F.lit(1.0).alias("confidence"), (F.col("count") / max(rows, 1)).alias("support"))
+              .filter(F.col("support") >= support))
+    items = split.select(F.array_union("mixed", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items).associationRules
     rules = rules.select("antecedent", F.col("consequent")[0].alias("verdict"), "confidence", "support").filter(
         "verdict like 'verdict:%' and not exists(antecedent, x -> x like 'verdict:%')")
     rules = rules.withColumn("verdict", F.expr("substring(verdict, 9)")).checkpoint()
@@ -59,7 +86,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
     beaten = (rules.withColumn("token", F.explode("antecedent")).join(short, ["token", "verdict"])
               .filter("size(part) < size(antecedent) and sure >= confidence and size(array_except(part, antecedent)) = 0")
               .select("antecedent", "verdict").distinct())
-    return rules.join(beaten, ["antecedent", "verdict"], "left_anti")
+    return rules.join(beaten, ["antecedent", "verdict"], "left_anti").unionByName(single)
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
