@@ -2,9 +2,11 @@
 
 1. Every document gets a SetSketch: registers that hold truncated logarithms of
    the smallest of many random values over its shingles. Equal sets are merged.
-2. Bands of registers that two sets share make them candidates. Each bucket is
-   tied to its smallest document only, and ties with too low a similarity, as
-   estimated from both sketches, are dropped. What stays connected is a family.
+2. Bands of registers that two sets share make them candidates. The members of a
+   bucket are compared with its smallest document only, by their sketches. Those much
+   like it are tied to it. Those not nearly equal to it meet again without it, in
+   smaller buckets that share a further band, until all have found their like. What
+   is tied together is a family.
 3. Within a family, all full sets are compared exactly, block against block, by
    counting common shingles in a matrix product; no pair becomes a row.
 
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import mix, slices, window_hashes, word_hashes
@@ -27,6 +29,9 @@ _REGISTERS = 160
 _BAND = 5
 _BASE = 2 ** 0.125
 _BLOCK = 256
+_BLOCK_SHINGLES = 1 << 21
+_TIED, _SETTLED = 0.5, 0.8
+_FURTHER = 4
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, _REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -78,13 +83,47 @@ def _sketches(size: int):
     return run
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the ties whose sketches look at least half alike."""
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add how alike the sketches of both ends are."""
     for batch in batches:
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _REGISTERS) for c in ("sketch", "hub_sketch"))
             likely = joint_similarity(a, b, *(batch.column(c).to_numpy().astype(float) for c in ("size", "hub_size")))
-            yield batch.select(["src", "dst"]).filter(pa.array(likely >= 0.5))
+            yield pa.RecordBatch.from_arrays([*batch.select(["src", "dst", "buckets", "sketch"]).columns, pa.array(likely)],
+                                             ["src", "dst", "buckets", "sketch", "alike"])
+
+
+def _bucket(band: Column, *within: Column) -> Column:
+    value = F.substring("sketch", band * _BAND + 1, F.lit(_BAND))
+    return F.struct(band.alias("band"), F.xxhash64(*within, band, value).alias("bucket"))
+
+
+def similar_ties(sets: DataFrame) -> DataFrame:
+    """Ties (src, dst) that connect all sets (id, size, sketch) which are likely to be near copies.
+
+    A set whose likeness to its bucket's hub is under _SETTLED may have a near copy that is
+    unlike the hub. So it goes on to buckets that also share one of the next bands. Each
+    round has fewer rows, and there are at most as many rounds as bands.
+    """
+    last = _REGISTERS // _BAND - 1
+    waiting = sets.select("id", F.inline(F.transform(F.sequence(F.lit(0), F.lit(last)), lambda i: _bucket(i))))
+    further = F.flatten(F.transform("buckets", lambda x: F.transform(
+        F.filter(F.transform(F.array(*map(F.lit, range(1, _FURTHER + 1))), lambda k: x.band + k), lambda i: i <= last),
+        lambda i: _bucket(i, x.bucket))))
+    ties = None
+    while True:
+        hubs = waiting.groupBy("bucket").agg(F.min("id").alias("dst"), F.count("*").alias("held")).filter("held > 1")
+        met = (waiting.join(hubs, "bucket").filter("id > dst").groupBy(F.col("id").alias("src"), "dst")
+               .agg(F.collect_list(F.struct("band", "bucket")).alias("buckets")))
+        judged = (met.join(sets.select(F.col("id").alias("src"), "size", "sketch"), "src")
+                  .join(sets.select(F.col("id").alias("dst"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch")), "dst")
+                  .mapInArrow(_judged, "src bigint, dst bigint, buckets array<struct<band:int,bucket:bigint>>, sketch binary, alike double")
+                  .select("src", "dst", "alike", F.when(F.col("alike") < _SETTLED, further).alias("further")).checkpoint())
+        found = judged.filter(F.col("alike") >= _TIED).select("src", "dst")
+        ties = found if ties is None else ties.unionByName(found)
+        waiting = judged.select(F.col("src").alias("id"), F.inline("further"))
+        if waiting.isEmpty():
+            return ties
 
 
 def _member_sets(size: int):
@@ -171,17 +210,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sketches = texts.mapInArrow(_sketches(shingle_words), "doc_id bigint, n_shingles bigint, set_key binary, sketch binary").checkpoint()
     distinct = (sketches.filter("n_shingles > 0").groupBy("set_key")
                 .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")).checkpoint())
-    bands = distinct.select("id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(_REGISTERS // _BAND - 1)),
-        lambda i: F.xxhash64(i, F.substring("sketch", i * _BAND + 1, F.lit(_BAND))))).alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("id").alias("dst"), F.count("*").alias("held")).filter("held > 1")
-    ties = bands.join(hubs, "band").filter("id > dst").select(F.col("id").alias("src"), "dst").distinct()
-    ties = (ties.join(distinct.select(F.col("id").alias("src"), "size", "sketch"), "src")
-            .join(distinct.select(F.col("id").alias("dst"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch")), "dst")
-            .mapInArrow(_similar, "src bigint, dst bigint"))
+    ties = similar_ties(distinct)
     found = connected(ties)
     families = found.unionByName(found.select(F.col("label").alias("id"), "label").distinct())
-    blocks = families.groupBy("label").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    # a block is bounded by its number of sets and by what they hold
+    blocks = families.join(distinct.select("id", "size"), "id").groupBy("label").agg(
+        F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("size") / _BLOCK_SHINGLES)).alias("blocks"))
     members = families.join(blocks, "label").select(
         F.col("id").alias("doc_id"), F.col("label").alias("family"), F.pmod(F.xxhash64("id"), "blocks").alias("block"))
     sets = (texts.join(members, "doc_id").mapInArrow(_member_sets(shingle_words), "doc_id bigint, family bigint, block bigint, shingles binary")
