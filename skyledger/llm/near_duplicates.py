@@ -31,7 +31,7 @@ _BASE = 2 ** 0.125
 _BLOCK = 256
 _BLOCK_SHINGLES = 1 << 21
 _TIED, _SETTLED = 0.5, 0.8
-_FURTHER = 4
+_FURTHER = 3
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, _REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -102,14 +102,14 @@ def similar_ties(sets: DataFrame) -> DataFrame:
     """Ties (src, dst) that connect all sets (id, size, sketch) which are likely to be near copies.
 
     A set whose likeness to its bucket's hub is under _SETTLED may have a near copy that is
-    unlike the hub. So it goes on to buckets that also share one of the next bands. Each
-    round has fewer rows, and there are at most as many rounds as bands.
+    unlike the hub. If the bucket holds such sets, they go on to buckets that also share one
+    of the next bands. Each round has fewer rows, and there are at most as many rounds as bands.
     """
     last = _REGISTERS // _BAND - 1
     waiting = sets.select("id", F.inline(F.transform(F.sequence(F.lit(0), F.lit(last)), lambda i: _bucket(i))))
     further = F.flatten(F.transform("buckets", lambda x: F.transform(
         F.filter(F.transform(F.array(*map(F.lit, range(1, _FURTHER + 1))), lambda k: x.band + k), lambda i: i <= last),
-        lambda i: _bucket(i, x.bucket))))
+        lambda i: F.struct(x.bucket.alias("parent"), _bucket(i, x.bucket).alias("next")))))
     ties = None
     while True:
         hubs = waiting.groupBy("bucket").agg(F.min("id").alias("dst"), F.count("*").alias("held")).filter("held > 1")
@@ -121,7 +121,10 @@ def similar_ties(sets: DataFrame) -> DataFrame:
                   .select("src", "dst", "alike", F.when(F.col("alike") < _SETTLED, further).alias("further")).checkpoint())
         found = judged.filter(F.col("alike") >= _TIED).select("src", "dst")
         ties = found if ties is None else ties.unionByName(found)
-        waiting = judged.select(F.col("src").alias("id"), F.inline("further"))
+        onward = judged.select("src", "alike", F.inline("further"))
+        parents = (onward.groupBy("parent").agg(F.min("alike").alias("least"), F.min("src").alias("low"), F.max("src").alias("high"))
+                   .filter((F.col("least") < _TIED) & (F.col("low") < F.col("high"))))
+        waiting = onward.join(parents, "parent", "left_semi").select(F.col("src").alias("id"), "next.*")
         if waiting.isEmpty():
             return ties
 
