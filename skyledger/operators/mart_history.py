@@ -21,7 +21,6 @@ from skyledger.operators import dedup, summary
 from skyledger.schemas import DEDUP_KEY, MEAN_MEASURES, PLACE_KEY, RAW_SCHEMA
 from skyledger.sources.tables import AppendTable
 
-_EXACT = "decimal(38,12)"
 _DAY = "interval 1 day"
 
 
@@ -44,12 +43,12 @@ def location_summary_history(raw: DataFrame) -> DataFrame:
     """``published_at`` and the mart as a refresh at that midnight publishes it, for every
     midnight from the one after the first stored row to the one after the last."""
     rows = summary.correct_default(survivors(raw))
-    measures = [F.col(m).try_cast(_EXACT).alias(m) for m in MEAN_MEASURES]
+    measures = [F.col(m).try_cast(summary.EXACT_SUM).alias(m) for m in MEAN_MEASURES]
     added = rows.select(*PLACE_KEY, F.col("valid_from").alias("at"), F.lit(1).alias("sign"), *measures,
                         F.when(F.col("valid_to").isNull(), F.col("observation_timestamp")).alias("latest"))
     taken = rows.where("valid_to IS NOT NULL").select(
         *PLACE_KEY, F.col("valid_to").alias("at"), F.lit(-1).alias("sign"), *measures, F.lit(None).cast("timestamp_ntz").alias("latest"))
-    totals = [F.sum(F.col("sign") * F.col(m)).cast(_EXACT).alias(f"sum_{m}") for m in MEAN_MEASURES]
+    totals = [F.sum(F.col("sign") * F.col(m)).cast(summary.EXACT_SUM).alias(f"sum_{m}") for m in MEAN_MEASURES]
     counts = [F.sum(F.when(F.col(m).isNotNull(), F.col("sign"))).alias(f"count_{m}") for m in MEAN_MEASURES]
     changes = added.unionByName(taken).groupBy(*PLACE_KEY, "at").agg(
         *totals, *counts, F.sum("sign").alias("record_count"), F.max("latest").alias("latest"))

@@ -16,6 +16,9 @@ from skyledger.functions.correction import corrected_country, corrected_region
 from skyledger.schemas import MEAN_MEASURES, PLACE_KEY
 
 
+EXACT_SUM = "decimal(38,12)"
+
+
 def correct_default(staged: DataFrame) -> DataFrame:
     """Applies the default Delhi correction to country and region, side by side."""
     return staged.withColumns({
@@ -58,6 +61,22 @@ def summarize_locations(corrected: DataFrame) -> DataFrame:
     return corrected.groupBy(*PLACE_KEY).agg(*aggs)
 
 
+def place_totals(corrected: DataFrame, *by: str) -> DataFrame:
+    """Sums and counts from which ``merge_totals`` makes the mart; decimals, so that they add up exactly."""
+    return corrected.groupBy(*PLACE_KEY, *by).agg(
+        *[F.sum(F.col(m).try_cast(EXACT_SUM)).cast(EXACT_SUM).alias(f"sum_{m}") for m in MEAN_MEASURES],
+        *[F.count(m).alias(f"count_{m}") for m in MEAN_MEASURES],
+        last_observed().alias("last_observed_at"), record_count().alias("record_count"))
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """The mart from totals of parts of the rows."""
+    means = [round_mean(F.sum(f"sum_{m}").cast("double") / F.nullif(F.sum(f"count_{m}"), F.lit(0))).alias(f"avg_{m}")
+             for m in MEAN_MEASURES]
+    return totals.groupBy(*PLACE_KEY).agg(
+        *means, F.max("last_observed_at").alias("last_observed_at"), F.sum("record_count").alias("record_count"))
+
+
 def location_summary(staged: DataFrame) -> DataFrame:
     return summarize_locations(correct_default(staged))
 

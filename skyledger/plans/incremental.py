@@ -1,16 +1,12 @@
 """Incremental maintenance of staging and the mart: merge new raw rows instead of rebuilding.
 
-Both tables are stored as Parquet partitioned by a hash bucket of their key
-(``_bucket``).  A merge reads only the buckets that new rows touch (the bucket
-filter reaches the scan as a partition filter), computes their new contents,
-and overwrites just those buckets with dynamic partition overwrite.  Buckets
-that no new row touches keep their files.
-
-Staging keeps the raw id of each stored row (``_source_id``) so that a newly
-stored row with a lower id can replace it, as a full rebuild would.  The mart
-recomputes only the places whose deduplicated rows changed, from the staging
-table, and deletes places left with no rows (each rewritten bucket carries a
-marker row, so even a bucket left empty is replaced).
+Both tables are kept by observation day, since newly stored rows touch few days. A merge
+reads and rewrites only the days of the new rows; all other files stay. Readers see a
+merge as a whole or not at all (see ``DayTable``).
+
+Staging keeps the raw id of each stored row (``_source_id``), so that a newly stored row
+with a lower id can replace it, as a full rebuild would. The mart keeps, for each day,
+the sums and counts of every place, and adds them up when it is read.
 """
 
 from __future__ import annotations
@@ -19,108 +15,76 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from skyledger.functions.parsing import ingest_date
 from skyledger.operators import dedup, summary
-from skyledger.schemas import DEDUP_KEY, PLACE_KEY, RAW_SCHEMA, STAGING_SCHEMA
-from skyledger.sources.tables import overwrite_buckets, with_bucket_markers
-
+from skyledger.schemas import MEAN_MEASURES, PLACE_KEY, RAW_SCHEMA, STAGING_SCHEMA
+from skyledger.sources.tables import DayTable, day_name
 
-def _bucket(cols: tuple[str, ...], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+_STORED_SCHEMA = T.StructType([*STAGING_SCHEMA, T.StructField("_source_id", T.LongType())])
+_TOTALS_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in PLACE_KEY], T.StructField("day", T.DateType()),
+    *[T.StructField(f"sum_{m}", T.DecimalType(38, 12)) for m in MEAN_MEASURES],
+    *[T.StructField(f"count_{m}", T.LongType()) for m in MEAN_MEASURES],
+    T.StructField("last_observed_at", T.TimestampNTZType()), T.StructField("record_count", T.LongType())])
 
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: tuple[str, ...],
-                    how: str = "left_semi") -> DataFrame:
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    return df.join(k, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cols], how)
+def _stored(raw: DataFrame) -> DataFrame:
+    """The staged form of raw rows, with their id."""
+    return dedup.rename_measures(raw.select(*RAW_SCHEMA.names)).withColumn(
+        "created_at", ingest_date(F.col("created_at"))).withColumnRenamed("id", "_source_id")
 
 
 @dataclass(frozen=True)
 class MaintainedStaging:
-    """The staging table with the raw id of each row, bucketed by (name, local minute)."""
+    """The staging table with the raw id of each row, one folder per observation day."""
 
     path: str
-    buckets: int = 64
 
-    def _shape(self, kept_raw: DataFrame) -> DataFrame:
-        staged = dedup.rename_measures(kept_raw).withColumns({
-            "created_at": F.col("created_at").cast("date"),
-            "_source_id": F.col("id"),
-            "_bucket": _bucket(DEDUP_KEY, self.buckets),
-        }).drop("id")
-        return staged.select(*STAGING_SCHEMA.names, "_source_id", "_bucket")
+    @property
+    def table(self) -> DayTable:
+        return DayTable(self.path, _STORED_SCHEMA)
 
     def build(self, raw: DataFrame) -> None:
-        kept = dedup.keep_lowest_id(raw.select(*RAW_SCHEMA.names))
-        self._shape(kept).write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
-
-    def read_stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        self.table.replace_days(_stored(dedup.keep_lowest_id(raw)), F.col("observation_timestamp"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, days: list[str] | None = None) -> DataFrame:
         """The staging rows as a full rebuild would publish them."""
-        return self.read_stored(spark).select(*STAGING_SCHEMA.names)
-
-    def merge(self, spark: SparkSession, new_raw: DataFrame) -> DataFrame:
-        """Merges newly stored raw rows; returns the place keys whose rows changed."""
-        best_new = self._shape(dedup.keep_lowest_id(new_raw.select(*RAW_SCHEMA.names)))
-        touched = [r["_bucket"] for r in best_new.select("_bucket").distinct().collect()]
-        if not touched:
-            return spark.createDataFrame([], "location_name string, location_country string, "
-                                             "location_region string")
-        stored = self.read_stored(spark).where(F.col("_bucket").isin(touched))
-        both = stored.withColumn("_new", F.lit(False)).unionByName(
-            best_new.withColumn("_new", F.lit(True)))
-        cols = ["_source_id"] + [c for c in both.columns
-                                 if c not in DEDUP_KEY and c != "_source_id"]
-        winner = F.min(F.struct(*cols)).alias("_w")
-        merged = both.groupBy(*DEDUP_KEY).agg(winner).select(
-            *DEDUP_KEY, *[F.col(f"_w.{c}").alias(c) for c in cols]).checkpoint()
-        winners = merged.where(F.col("_new"))
-        losers = _null_safe_semi(stored, winners, DEDUP_KEY)
-        changed = winners.select(*PLACE_KEY).unionByName(losers.select(*PLACE_KEY)).distinct() \
-            .checkpoint()
-        overwrite_buckets(merged.drop("_new").select(*STAGING_SCHEMA.names, "_source_id",
-                                                     "_bucket"), self.path)
-        return changed
+        return self.table.read(spark, days).select(*STAGING_SCHEMA.names)
+
+    def merge(self, spark: SparkSession, new_raw: DataFrame) -> list[str]:
+        """Merges newly stored raw rows; returns the days rewritten."""
+        day = day_name(F.col("observation_timestamp"))
+        days = [row[0] for row in new_raw.select(day).distinct().collect()]
+        if days:
+            both = self.table.read(spark, days).unionByName(_stored(new_raw)).withColumnRenamed("_source_id", "id")
+            merged = dedup.keep_lowest_id(both).withColumnRenamed("id", "_source_id")
+            self.table.replace_days(merged, F.col("observation_timestamp"), days)
+        return days
 
 
 @dataclass(frozen=True)
 class MaintainedMart:
-    """The per-place mart, bucketed by the corrected place key."""
+    """Per-place totals of each observation day, from which the mart is read."""
 
     path: str
-    buckets: int = 64
 
-    def _shape(self, mart: DataFrame) -> DataFrame:
-        return mart.withColumn("_bucket", _bucket(PLACE_KEY, self.buckets))
+    @property
+    def table(self) -> DayTable:
+        return DayTable(self.path, _TOTALS_SCHEMA)
 
     def build(self, staged: DataFrame) -> None:
-        mart = self._shape(summary.location_summary(staged)).withColumn("_live", F.lit(True))
-        mart.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+        self._replace(staged, None)
+
+    def merge(self, spark: SparkSession, staging: MaintainedStaging, days: list[str]) -> None:
+        """Brings the totals of the given days in line with staging."""
+        if days:
+            self._replace(staging.read(spark, days), days)
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).where(F.col("_live")).drop("_live")
+    def _replace(self, staged: DataFrame, days: list[str] | None) -> None:
+        rows = summary.correct_default(staged).withColumn("day", F.to_date("observation_timestamp"))
+        self.table.replace_days(summary.place_totals(rows, "day"), F.col("day"), days)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark).drop("_bucket")
-
-    def merge(self, spark: SparkSession, staged: DataFrame, changed_places: DataFrame) -> int:
-        """Recomputes the corrected places fed by ``changed_places`` and upserts them;
-        returns the number of mart groups recomputed."""
-        # A staged place maps to exactly one corrected place, so the affected
-        # mart groups are the corrected forms of the changed staged places.
-        affected = summary.correct_default(changed_places).select(*PLACE_KEY).distinct() \
-            .withColumn("_bucket", _bucket(PLACE_KEY, self.buckets)).checkpoint()
-        touched = [r["_bucket"] for r in affected.select("_bucket").distinct().collect()]
-        if not touched:
-            return 0
-        corrected = summary.correct_default(staged)
-        recomputed = self._shape(summary.summarize_locations(
-            _null_safe_semi(corrected, affected, PLACE_KEY)))
-        stored = self._stored(spark).where(F.col("_bucket").isin(touched))
-        kept = _null_safe_semi(stored, affected, PLACE_KEY, how="left_anti")
-        # Marker rows make sure a bucket whose places all emptied is rewritten.
-        new_buckets = with_bucket_markers(kept.unionByName(recomputed), touched).checkpoint()
-        overwrite_buckets(new_buckets, self.path)
-        return affected.count()
+        return summary.merge_totals(self.table.read(spark))

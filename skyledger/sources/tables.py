@@ -256,6 +256,42 @@ def publish_if_missing(df: DataFrame, root: str, name: str, refresh: bool = Fals
     return publish_table(df, root, name).version
 
 
+@dataclass(frozen=True)
+class DayTable:
+    """A table in one folder per day, where a write replaces whole days.
+
+    New folders are written aside; then one marker names the folder of every day.
+    Readers take the newest marker, so they see all replaced days at once or none,
+    and a failed write leaves the table as it was. Rows without a day share one folder.
+    """
+
+    root: str
+    schema: T.StructType
+
+    def folders(self, spark: SparkSession) -> dict[str, str]:
+        """The current folder of each day."""
+        markers = _list_names(spark, f"{self.root}/_published")
+        return json.loads(_read_text(spark, f"{self.root}/_published/{max(markers)}")) if markers else {}
+
+    def read(self, spark: SparkSession, days: list[str] | None = None) -> DataFrame:
+        """All rows, or those of the given days."""
+        paths = [path for day, path in self.folders(spark).items() if days is None or day in days]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def replace_days(self, rows: DataFrame, day: F.Column, days: list[str] | None = None) -> None:
+        """Replaces the given days, or the whole table, by ``rows``; a day without rows goes."""
+        spark, data = rows.sparkSession, f"{self.root}/data/v={new_version()}"
+        named = rows.select(*self.schema.names, day_name(day).alias("_day"))
+        named.hint("rebalance", "_day").write.partitionBy("_day").parquet(data)
+        kept = {} if days is None else {d: path for d, path in self.folders(spark).items() if d not in days}
+        written = {name[len("_day="):]: f"{data}/{name}" for name in _list_names(spark, data) if name.startswith("_day=")}
+        _write_marker(spark, f"{self.root}/_published/v={new_version()}", json.dumps(kept | written))
+
+
+def day_name(day: F.Column) -> F.Column:
+    return F.coalesce(F.to_date(day).cast("string"), F.lit("none"))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as Parquet partitioned by a hash bucket.

@@ -138,12 +138,12 @@ def test_failed_step_skips_the_rest(spark, scratch_dir):
 def test_incremental_merges_equal_a_rebuild(spark, sf001, scratch_dir):
     raw = reports.raw_history(spark, sf001)
     cut = F.lit("2025-07-01 00:00:00").cast("timestamp_ntz")
-    staging = MaintainedStaging(f"{scratch_dir}/staging", buckets=16)
-    mart = MaintainedMart(f"{scratch_dir}/mart", buckets=16)
+    staging = MaintainedStaging(f"{scratch_dir}/staging")
+    mart = MaintainedMart(f"{scratch_dir}/mart")
     staging.build(raw.where(F.col("created_at") < cut))
     mart.build(staging.read(spark))
     changed = staging.merge(spark, raw.where(F.col("created_at") >= cut))
-    mart.merge(spark, staging.read(spark), changed)
+    mart.merge(spark, staging, changed)
     full_staged = reports.staged(spark, sf001)
     full_mart = reports.location_summary(spark, sf001)
     got_s, got_m = staging.read(spark), mart.read(spark).select(*full_mart.columns)
@@ -161,13 +161,40 @@ def _raw_row(rid, name, country, ts):
 
 def test_mart_merge_deletes_a_place_left_without_rows(spark, scratch_dir):
     t = dt.datetime(2025, 3, 1, 12, 0)
-    staging = MaintainedStaging(f"{scratch_dir}/s", buckets=64)
-    mart = MaintainedMart(f"{scratch_dir}/m", buckets=64)
+    staging = MaintainedStaging(f"{scratch_dir}/s")
+    mart = MaintainedMart(f"{scratch_dir}/m")
     staging.build(spark.createDataFrame([_raw_row(10, "A", "X", t)], RAW_SCHEMA))
     mart.build(staging.read(spark))
     # a later-stored row with a lower id takes over the key, in another country
     changed = staging.merge(spark, spark.createDataFrame([_raw_row(5, "A", "Y", t)], RAW_SCHEMA))
-    mart.merge(spark, staging.read(spark), changed)
+    mart.merge(spark, staging, changed)
     got = {(r["location_name"], r["location_country"]): r["record_count"]
            for r in mart.read(spark).collect()}
     assert got == {("A", "Y"): 1}
+
+
+def test_one_days_merge_rewrites_only_that_day(spark, scratch_dir, monkeypatch):
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(scratch_dir) for name in names if name.endswith(".parquet")}
+
+    rows = [_raw_row(10 * d + h, name, "X", dt.datetime(2025, 3, d, h)) for d in range(1, 9) for h in range(3) for name in "AB"]
+    rows += [_raw_row(900, "A", None, None)]
+    staging, mart = MaintainedStaging(f"{scratch_dir}/s"), MaintainedMart(f"{scratch_dir}/m")
+    staging.build(spark.createDataFrame(rows, RAW_SCHEMA))
+    mart.build(staging.read(spark))
+    before, days = files(), staging.table.folders(spark)
+    new = spark.createDataFrame([_raw_row(5, "A", "Y", dt.datetime(2025, 3, 4, 1)), _raw_row(950, "C", "X", dt.datetime(2025, 3, 4, 9))], RAW_SCHEMA)
+    changed = staging.merge(spark, new)
+    mart.merge(spark, staging, changed)
+    assert changed == ["2025-03-04"]
+    assert before <= files() and all("_day=2025-03-04" in name for name in files() - before)
+    assert {d for d, path in staging.table.folders(spark).items() if path != days[d]} == {"2025-03-04"}
+    counts = {(r.location_name, r.location_country): r.record_count for r in mart.read(spark).collect()}
+    assert counts == {("A", "X"): 23, ("B", "X"): 24, ("A", "Y"): 1, ("C", "X"): 1, ("A", None): 1}
+
+    # a merge that fails before its last step changes nothing for readers
+    stored = sorted(map(str, staging.read(spark).collect()))
+    monkeypatch.setattr("skyledger.sources.tables._write_marker", lambda *args: (_ for _ in ()).throw(OSError("made up")))
+    with pytest.raises(OSError):
+        staging.merge(spark, new.withColumn("id", F.lit(1).cast("bigint")))
+    assert sorted(map(str, staging.read(spark).collect())) == stored
