@@ -15,10 +15,14 @@ from skyledger.session import checkpoint_dir, new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove documents that are more likely toxic than not; null and empty texts stay."""
+    """Remove documents whose terms make them more likely toxic than not.
+
+    Texts that are null, empty or without known terms stay, even where most labels are toxic.
+    """
     checkpoint_dir(spark)
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).filter("toxicity < 0.5").select(*docs.columns)
+    limit = max(0.5, toxicity.base_rate(model) + 1e-6)
+    return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < limit).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -117,6 +117,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000
     return _fit(x if len(x) else np.zeros((1, x.shape[1]), np.float32), y if len(y) else np.zeros(1, np.float32), factors) | {"lookup": lookup}
 
 
+def base_rate(model: dict) -> float:
+    """The score of a text without known terms."""
+    return float(1 / (1 + np.exp(-np.float64(model["base"]))))
+
+
 def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
     """Add toxicity (0 to 1, higher: likelier toxic) to documents with a text; other columns stay.
 
