@@ -109,7 +109,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 15_000) -> dict[str,
     """
     rows = labelled.select("text", F.col("lang").cast("string")).dropna()
     shares = rows.groupBy("lang").agg((F.lit(sample_rows) / F.count("*") * 1_000_000).alias("share"))
-    rows = rows.join(shares, "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "lang")
+    rows = rows.join(F.broadcast(shares), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "lang")
     parts = rows.mapInArrow(_bundled, "lang string, vector array<double>")
     sums = (parts.select("lang", F.posexplode("vector").alias("place", "value"))
             .groupBy("lang", "place").agg(F.sum("value").alias("value"))

@@ -89,8 +89,8 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _REGISTERS) for c in ("sketch", "hub_sketch"))
             likely = joint_similarity(a, b, *(batch.column(c).to_numpy().astype(float) for c in ("size", "hub_size")))
-            yield pa.RecordBatch.from_arrays([*batch.select(["src", "dst", "buckets", "sketch"]).columns, pa.array(likely)],
-                                             ["src", "dst", "buckets", "sketch", "alike"])
+            yield pa.RecordBatch.from_arrays([*batch.select(["src", "dst", "buckets"]).columns, pa.array(likely)],
+                                             ["src", "dst", "buckets", "alike"])
 
 
 def _bucket(band: Column, *within: Column) -> Column:
@@ -107,9 +107,7 @@ def similar_ties(sets: DataFrame) -> DataFrame:
     """
     last = _REGISTERS // _BAND - 1
     waiting = sets.select("id", F.inline(F.transform(F.sequence(F.lit(0), F.lit(last)), lambda i: _bucket(i))))
-    further = F.flatten(F.transform("buckets", lambda x: F.transform(
-        F.filter(F.transform(F.array(*map(F.lit, range(1, _FURTHER + 1))), lambda k: x.band + k), lambda i: i <= last),
-        lambda i: F.struct(x.bucket.alias("parent"), _bucket(i, x.bucket).alias("next")))))
+    further = F.transform(F.sequence(F.col("band") + 1, F.least(F.col("band") + _FURTHER, F.lit(last))), lambda i: _bucket(i, F.col("bucket")))
     ties = None
     while True:
         hubs = waiting.groupBy("bucket").agg(F.min("id").alias("dst"), F.count("*").alias("held")).filter("held > 1")
@@ -117,14 +115,15 @@ def similar_ties(sets: DataFrame) -> DataFrame:
                .agg(F.collect_list(F.struct("band", "bucket")).alias("buckets")))
         judged = (met.join(sets.select(F.col("id").alias("src"), "size", "sketch"), "src")
                   .join(sets.select(F.col("id").alias("dst"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch")), "dst")
-                  .mapInArrow(_judged, "src bigint, dst bigint, buckets array<struct<band:int,bucket:bigint>>, sketch binary, alike double")
-                  .select("src", "dst", "alike", F.when(F.col("alike") < _SETTLED, further).alias("further")).checkpoint())
+                  .mapInArrow(_judged, "src bigint, dst bigint, buckets array<struct<band:int,bucket:bigint>>, alike double")
+                  .select("src", "dst", "alike", F.when(F.col("alike") < _SETTLED, F.col("buckets")).alias("buckets")).checkpoint())
         found = judged.filter(F.col("alike") >= _TIED).select("src", "dst")
         ties = found if ties is None else ties.unionByName(found)
-        onward = judged.select("src", "alike", F.inline("further"))
-        parents = (onward.groupBy("parent").agg(F.min("alike").alias("least"), F.min("src").alias("low"), F.max("src").alias("high"))
-                   .filter((F.col("least") < _TIED) & (F.col("low") < F.col("high"))))
-        waiting = onward.join(parents, "parent", "left_semi").select(F.col("src").alias("id"), "next.*")
+        unsettled = judged.select(F.col("src").alias("id"), "alike", F.inline("buckets")).filter(F.col("band") < last)
+        mixed = (unsettled.groupBy("bucket").agg(F.min("alike").alias("least"), F.min("id").alias("low"), F.max("id").alias("high"))
+                 .filter((F.col("least") < _TIED) & (F.col("low") < F.col("high"))))
+        waiting = (unsettled.join(mixed, "bucket", "left_semi").join(sets.select("id", "sketch"), "id")
+                   .select("id", F.inline(further)).checkpoint())
         if waiting.isEmpty():
             return ties
 
