@@ -120,11 +120,12 @@ def ingest_daily_runs(spark: SparkSession, responses: DataFrame, raw: AppendTabl
     log.ensure(spark)
     raw.ensure(spark)
     day = F.date_from_unix_date(F.expr("unix_seconds(landed_at) div 86400").cast("int"))
-    waiting = responses.withColumn("run_date", day).join(log.read(spark).select("run_date"), "run_date", "left_anti")
+    logged = [row[0] for row in log.read(spark).select("run_date").distinct().collect()]
+    waiting = responses.withColumn("run_date", day).where(~F.col("run_date").isin(logged))
     if before is not None:
         waiting = waiting.where(F.col("run_date") < F.lit(before))
     checked = payloads.with_rejection(waiting).select(
-        "run_date", "landed_at", "response_id", "reason", *payloads.flatten_columns()).checkpoint()
+        "run_date", "landed_at", "response_id", "reason", *payloads.flatten_columns()).persist(StorageLevel.MEMORY_AND_DISK)
     fault = F.min(F.when(F.col("reason").isNotNull(), F.struct("response_id", "reason")))
     runs = checked.groupBy("run_date").agg(
         F.count("*").alias("responses"), F.count("reason").alias("rejected"), fault.alias("fault")).select(
@@ -132,9 +133,11 @@ def ingest_daily_runs(spark: SparkSession, responses: DataFrame, raw: AppendTabl
         F.when(F.col("rejected") == 0, F.col("responses")).otherwise(0).alias("appended"), "rejected",
         F.concat(F.lit("response "), "fault.response_id", F.lit(": "), "fault.reason").alias("error")).checkpoint()
     if runs.isEmpty():
+        checked.unpersist()
         return log.read(spark)
     accepted = (checked.join(runs.where("status = 'ok'").select("run_date"), "run_date", "left_semi")
                 .orderBy("landed_at", "response_id").checkpoint())
+    checked.unpersist()
     rows = assign_ids(accepted, raw.max_id(spark) + 1).withColumn("created_at", _batch_time(None))
     first = runs.agg(F.min("run_date")).first()[0]
     raw.write_batch(rows, f"runs-from-{first}")
