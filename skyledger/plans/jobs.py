@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import dedup, summary
+from skyledger.operators import data_tests, dedup, summary
 from skyledger.schemas import DATA_COLUMNS, Field, MART_SCHEMA, OPTIONAL_COLUMNS, OPTIONAL_FIELDS, RAW_SCHEMA, STAGING_SCHEMA
 from skyledger.sources import payloads
 from skyledger.sources.catalog import register_table
@@ -179,6 +179,21 @@ def summarize_and_publish(spark: SparkSession, root: str, staging_name: str = "o
     return publish_table(summary.location_summary(staged), root, name)
 
 
+def run_data_tests(spark: SparkSession, locations: DataFrame, root: str) -> DataFrame:
+    """Tests the published staging table and mart; returns the failures of each test.
+
+    Failing rows are published beside each table as ``<name>_failures``, in full, with the
+    column and test they break. A failed test stops neither the others nor the caller.
+    """
+    staged = data_tests.with_listed_name(read_published(spark, root, "observations_staged"), locations)
+    mart = read_published(spark, root, "location_summary")
+    publish_table(data_tests.failing_rows(staged, data_tests.STAGING_TESTS).drop("listed_name"), root, "observations_staged_failures")
+    publish_table(data_tests.failing_rows(mart, data_tests.MART_TESTS), root, "location_summary_failures")
+    return data_tests.count_failures(
+        read_published(spark, root, "observations_staged_failures"), "staging", data_tests.STAGING_TESTS).unionByName(
+        data_tests.count_failures(read_published(spark, root, "location_summary_failures"), "mart", data_tests.MART_TESTS))
+
+
 def refresh_all(spark: SparkSession, responses: DataFrame, raw: AppendTable, root: str,
                 rejects: AppendTable | None = None) -> DataFrame:
     """Ingest, rebuild staging, rebuild the mart; one report row per step.

@@ -644,3 +644,46 @@ renamed AS (
   FROM kept)
 """ + MART_SELECT.replace("SELECT ", "SELECT published_at, ", 1) + """
 FROM renamed GROUP BY published_at, location_name, location_country, location_region"""
+
+
+# Failures of each content test of staging and mart.
+DATA_TESTS_SQL = "WITH " + CORRECTED_ROWS_CTE + ", mart AS (" + MART_SELECT + """FROM corrected GROUP BY ALL),
+results AS (
+  SELECT 'staging' AS table_name, unnest([
+    {'c': 'location_name', 't': 'not_null', 'n': count(*) FILTER (location_name IS NULL)},
+    {'c': 'location_country', 't': 'not_null', 'n': count(*) FILTER (location_country IS NULL)},
+    {'c': 'observation_timestamp', 't': 'not_null', 'n': count(*) FILTER (observation_timestamp IS NULL)},
+    {'c': 'temperature_c', 't': 'not_null', 'n': count(*) FILTER (temperature_c IS NULL)},
+    {'c': 'latitude', 't': 'in_range', 'n': count(*) FILTER (latitude NOT BETWEEN -90 AND 90)},
+    {'c': 'longitude', 't': 'in_range', 'n': count(*) FILTER (longitude NOT BETWEEN -180 AND 180)},
+    {'c': 'humidity_pct', 't': 'in_range', 'n': count(*) FILTER (humidity_pct NOT BETWEEN 0 AND 100)},
+    {'c': 'air_quality_us_epa_index', 't': 'in_range', 'n': count(*) FILTER (air_quality_us_epa_index NOT BETWEEN 1 AND 6)},
+    {'c': 'air_quality_gb_defra_index', 't': 'in_range', 'n': count(*) FILTER (air_quality_gb_defra_index NOT BETWEEN 1 AND 10)},
+    {'c': 'location_name', 't': 'known_place', 'n': count(*) FILTER (location_name NOT IN (SELECT location_name FROM locations))}]) AS r
+  FROM staged
+  UNION ALL
+  SELECT 'mart', unnest([
+    {'c': 'location_name', 't': 'not_null', 'n': count(*) FILTER (location_name IS NULL)},
+    {'c': 'location_country', 't': 'not_null', 'n': count(*) FILTER (location_country IS NULL)},
+    {'c': 'last_observed_at', 't': 'not_null', 'n': count(*) FILTER (last_observed_at IS NULL)}])
+  FROM mart)
+SELECT table_name, r.c AS column_name, r.t AS test, r.n AS failures, r.n = 0 AS passed FROM results"""
+
+# Mart groups that change when the rows stored in June 2025 are withdrawn.
+WITHDRAWN_PERIOD_SQL = """
+WITH survivors AS (
+  SELECT after, * FROM (VALUES (false), (true)) AS t(after), observations_raw
+  WHERE NOT after OR created_at < TIMESTAMP '2025-06-01' OR created_at >= TIMESTAMP '2025-07-01'
+  QUALIFY row_number() OVER (PARTITION BY after, location_name, observation_timestamp ORDER BY id) = 1),
+corrected AS (
+  SELECT * REPLACE (CASE WHEN location_name = 'Delhi' AND location_country <> 'India'
+                         THEN 'India' ELSE location_country END AS location_country,
+                    CASE WHEN location_name = 'Delhi' AND location_country <> 'India'
+                         THEN 'New Delhi' ELSE location_region END AS location_region)
+  FROM survivors)
+SELECT location_name, location_country, location_region,
+       count(*) FILTER (NOT after) AS record_count_before, count(*) FILTER (after) AS record_count_after,
+       """ + _rounded("avg(current_temperature_celsius) FILTER (NOT after)") + """ AS avg_temperature_c_before,
+       """ + _rounded("avg(current_temperature_celsius) FILTER (after)") + """ AS avg_temperature_c_after
+FROM corrected GROUP BY ALL
+HAVING list_sort(list(id) FILTER (NOT after)) IS DISTINCT FROM list_sort(list(id) FILTER (after))"""

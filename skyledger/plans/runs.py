@@ -8,6 +8,7 @@ read-only part of the same raw table, so nothing is copied.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import mart_history
 from skyledger.plans import jobs, reports
+from skyledger.plans.withdrawal import WithdrawableHistory
 from skyledger.schemas import DAILY_RUN_SCHEMA, MART_HISTORY_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA
 from skyledger.session import new_work_dir
 from skyledger.sources.tables import AppendTable, publish_table, read_published
@@ -124,3 +126,19 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     found = [spark.table(name).agg(F.lit(name).alias("table_name"), F.lit(spark.table(name).columns).alias("column_names"),
                                    F.count("*").alias("row_count")) for name in names]
     return reduce(DataFrame.unionByName, found)
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds staging and mart, tests both and keeps the failing rows; returns the failures of each test."""
+    work = new_work_dir(spark, "data-tests")
+    jobs.stage_and_publish(spark, raw_table(work, data_dir), f"{work}/tables")
+    jobs.summarize_and_publish(spark, f"{work}/tables")
+    return jobs.run_data_tests(spark, reports.locations(spark, data_dir), f"{work}/tables")
+
+
+def withdraw_stored_period(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2025, 6, 1),
+                           end: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Takes the rows stored in a period out of the history; returns the mart groups that this changes."""
+    history = WithdrawableHistory(new_work_dir(spark, "withdraw"))
+    history.store(reports.raw_history(spark, data_dir))
+    return history.withdraw(spark, start, end)
