@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import dedup, estimates, history, models, places, quality, summary, timeseries
+from skyledger.operators import dedup, estimates, forecast_inputs, history, models, places, quality, regional_events, summary, timeseries
 from skyledger.schemas import API_RESPONSES_SCHEMA, RAW_SCHEMA
 from skyledger.sources import payloads
 from skyledger.sources.tables import scan_table
@@ -282,3 +282,13 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_bias_vs_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's mean daily temperature against the sites within 100 km."""
     return places.station_bias(staged(spark, data_dir))
+
+
+def pm25_forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine particles as known at the end of each day, beside the next day's mean."""
+    return forecast_inputs.pm25_forecast_inputs(raw_history(spark, data_dir))
+
+
+def regional_pollution_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polluted days of sites within 100 km of each other, joined into events."""
+    return regional_events.regional_pollution_events(staged(spark, data_dir))

@@ -687,3 +687,26 @@ SELECT location_name, location_country, location_region,
        """ + _rounded("avg(current_temperature_celsius) FILTER (after)") + """ AS avg_temperature_c_after
 FROM corrected GROUP BY ALL
 HAVING list_sort(list(id) FILTER (NOT after)) IS DISTINCT FROM list_sort(list(id) FILTER (after))"""
+
+
+# Fine particles as known at the end of each day, and the next day's mean.
+PM25_FORECAST_INPUTS_SQL = """
+WITH days AS (
+  SELECT DISTINCT CAST(observation_timestamp AS DATE) - 1 AS d FROM observations_raw WHERE observation_timestamp IS NOT NULL),
+known AS (
+  SELECT d, r.* FROM days JOIN observations_raw r
+    ON r.created_at < d + INTERVAL 1 DAY AND CAST(r.observation_timestamp AS DATE) BETWEEN d - 6 AND d
+  QUALIFY row_number() OVER (PARTITION BY d, location_name, observation_timestamp ORDER BY id) = 1),
+history AS (
+  SELECT location_name, location_country, location_region, d AS obs_date, count(air_quality_pm2_5) AS readings_7d,
+         avg(air_quality_pm2_5) AS pm2_5_7d,
+         avg(air_quality_pm2_5) FILTER (CAST(observation_timestamp AS DATE) = d) AS pm2_5_1d
+  FROM known GROUP BY ALL HAVING count(air_quality_pm2_5) > 0),
+""" + STAGED_ROWS_CTE + """,
+target AS (
+  SELECT location_name, location_country, location_region, CAST(observation_timestamp AS DATE) - 1 AS obs_date,
+         avg(air_quality_pm2_5) AS target_pm2_5
+  FROM staged GROUP BY ALL HAVING count(air_quality_pm2_5) > 0)
+SELECT h.*, t.target_pm2_5 FROM history h JOIN target t
+  ON h.obs_date = t.obs_date AND h.location_name IS NOT DISTINCT FROM t.location_name
+ AND h.location_country IS NOT DISTINCT FROM t.location_country AND h.location_region IS NOT DISTINCT FROM t.location_region"""
