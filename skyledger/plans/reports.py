@@ -210,6 +210,11 @@ def plan_fetch_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.plan_fetch_batch(locations(spark, data_dir))
 
 
+def thin_fetch_list(spark: SparkSession, data_dir: str, radius_km: float = 25.0) -> DataFrame:
+    """One fetched place per neighbourhood, and the source of every active place."""
+    return places.thin_fetch_list(locations(spark, data_dir), radius_km)
+
+
 def locations_never_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.locations_never_observed(locations(spark, data_dir), raw_history(spark, data_dir))
 

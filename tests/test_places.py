@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 
 from skyledger.operators import places
 from skyledger.plans import reports
@@ -145,3 +146,26 @@ def test_fetch_plan_ignores_case_spaces_and_inactive(spark):
         "location_id long, query string, active boolean")
     got = sorted(tuple(r) for r in places.plan_fetch_batch(locs).collect())
     assert got == [("goa", 4, "Goa "), ("pune", 1, "pune")]
+
+
+@pytest.mark.parametrize("folder, radius", [("sf0.01", 25.0), ("odd", 0.0)])
+def test_thinned_list_equals_a_greedy_choice(spark, data_root, folder, radius):
+    rows = sorted((r for r in _points(spark, str(data_root / folder)) if r["active"]), key=lambda r: r["location_id"])
+    known = [r for r in rows if r["latitude"] is not None and r["longitude"] is not None]
+    chosen, far = [], {}
+    for r in known:
+        far[r["location_id"]] = [(_haversine((r["latitude"], r["longitude"]), (c["latitude"], c["longitude"])), c["location_id"])
+                                 for c in chosen]
+        if all(d > radius for d, _ in far[r["location_id"]]):
+            chosen.append(r)
+    kept = {r["location_id"] for r in chosen} | {r["location_id"] for r in rows if r not in known}
+    got = {r["location_id"]: r for r in places.thin_fetch_list(reports.locations(spark, str(data_root / folder)), radius).collect()}
+    assert set(got) == {r["location_id"] for r in rows}
+    assert {i for i, r in got.items() if r["fetched"]} == kept
+    for r in known:
+        mine = got[r["location_id"]]
+        if mine["fetched"]:
+            assert (mine["source_id"], mine["distance_km"]) == (r["location_id"], 0.0)
+        else:
+            nearest = min(_haversine((r["latitude"], r["longitude"]), (c["latitude"], c["longitude"])) for c in chosen)
+            assert mine["source_id"] in kept and abs(mine["distance_km"] - nearest) < 1e-6
