@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from skyledger.operators.summary import correct_default, location_summary, \
 from skyledger.plans import jobs, reports
 from skyledger.schemas import DATA_COLUMNS, QUARANTINE_SCHEMA, RAW_SCHEMA, STAGING_RENAMES
 from skyledger.sources import payloads
-from skyledger.sources.tables import AppendTable
+from skyledger.sources.tables import AppendTable, current_version
 from skyledger.streaming import responses as S
 
 
@@ -188,3 +189,37 @@ def test_compacted_first_deliveries_read_the_same(spark, sf0001, scratch_dir):
     _same(S.read_dedup(spark, log), expected)
     S.compact_dedup(spark, log, f"{scratch_dir}/snap")
     _same(S.read_dedup(spark, log, f"{scratch_dir}/snap"), expected)
+
+
+def _latest(spark, *readings):
+    """Changed rows of the newest-reading table: (name, day of March)."""
+    rows = spark.createDataFrame(readings, "location_name string, day int")
+    time = F.make_timestamp_ntz(F.lit(2025), F.lit(3), "day", F.lit(0), F.lit(0), F.lit(0))
+    return rows.select("location_name", F.lit("X").alias("location_country"), F.lit(None).cast("string").alias("location_region"),
+                       F.struct(time.alias("observation_timestamp"), F.lit(0).alias("landed_at"), F.lit(1).alias("response_id"),
+                                F.lit(1.0).alias("current_temperature_celsius"), F.lit(2.0).alias("air_quality_pm2_5")).alias("_latest"))
+
+
+def _days(spark, table):
+    return {r[0]: r[1].day for r in S.read_latest(spark, table).select("location_name", "observation_timestamp").collect()}
+
+
+def test_a_batch_writes_its_own_rows_only(spark, scratch_dir):
+    table = S.latest_table(f"{scratch_dir}/t", buckets=1)
+    table.upsert(spark, _latest(spark, *[(f"place {i}", 2) for i in range(200)]), S.epoch_key(0))
+    first = set(table.rows(spark).inputFiles())
+    stored = table.upsert(spark, _latest(spark, ("place 7", 9), ("place 8", 1)), S.epoch_key(1))
+    assert stored.count() == 2
+    assert first < set(table.rows(spark).inputFiles())
+    days = _days(spark, table)
+    assert len(days) == 200 and days["place 7"] == 9 and days["place 8"] == 2
+
+
+def test_folded_batches_read_the_same_and_may_be_replayed(spark, scratch_dir):
+    table = replace(S.latest_table(f"{scratch_dir}/t", buckets=1), fold_after=2)
+    for epoch, day in enumerate((3, 8, 5, 9, 1)):
+        for _ in range(2):
+            table.upsert(spark, _latest(spark, ("a", day), (f"b{epoch}", day)), S.epoch_key(epoch))
+    assert current_version(spark, table.location, "folded") is not None
+    assert table.rows(spark).count() < 10
+    assert _days(spark, table) == {"a": 9, "b0": 3, "b1": 8, "b2": 5, "b3": 9, "b4": 1}
