@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from skyledger.operators import places
 from skyledger.plans import reports
 
 BATCH_REPORTS = [
@@ -103,3 +104,9 @@ def test_pm25_rank_windows_over_distinct_country_values(spark, sf0001):
     below = plan[at + 1].strip()
     assert re.match(r"\+- Aggregate \[location_country#\d+, avg_air_quality_pm2_5#\d+\], ",
                     below), below
+
+
+def test_proximity_joins_broadcast_no_points(spark):
+    points = spark.range(50).selectExpr("id", "id * 0.01D AS latitude", "id * 0.01D AS longitude")
+    plan = plan_of(places.pairs_within(points, 10.0))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
