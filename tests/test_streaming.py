@@ -13,7 +13,7 @@ from skyledger.operators.summary import correct_default, location_summary, \
 from skyledger.plans import jobs, reports
 from skyledger.schemas import DATA_COLUMNS, QUARANTINE_SCHEMA, RAW_SCHEMA, STAGING_RENAMES
 from skyledger.sources import payloads
-from skyledger.sources.tables import AppendTable, current_version
+from skyledger.sources.tables import AppendTable, current_version, list_names
 from skyledger.streaming import responses as S
 
 
@@ -223,3 +223,23 @@ def test_folded_batches_read_the_same_and_may_be_replayed(spark, scratch_dir):
     assert current_version(spark, table.location, "folded") is not None
     assert table.rows(spark).count() < 10
     assert _days(spark, table) == {"a": 9, "b0": 3, "b1": 8, "b2": 5, "b3": 9, "b4": 1}
+
+
+def test_tables_that_hold_the_history_need_no_second_copy_of_it(spark, landed, scratch_dir):
+    S.start_latest(spark, landed, f"{scratch_dir}/latest", S.latest_table(f"{scratch_dir}/l", buckets=2)).awaitTermination()
+    S.start_pm25_alerts(spark, landed, f"{scratch_dir}/alerts", S.first_delivery_table(f"{scratch_dir}/f", buckets=2),
+                        S.alerts_table(f"{scratch_dir}/a", buckets=2)).awaitTermination()
+    S.start_hourly_fetch_counts(spark, landed, f"{scratch_dir}/hourly", S.hourly_counts_table(f"{scratch_dir}/h", buckets=2)).awaitTermination()
+    for job in ("latest", "alerts", "hourly"):
+        kept = list_names(spark, f"{scratch_dir}/{job}")
+        assert "commits" in kept and "state" not in kept
+
+
+def test_replayed_deliveries_are_counted_once(spark, scratch_dir):
+    table = replace(S.hourly_counts_table(f"{scratch_dir}/t", buckets=1), fold_after=2)
+    for epoch in range(5):
+        rows = spark.sql(f"SELECT timestamp'2025-03-01 10:00:00' window_start, id response_id, 1L deliveries, id % 2 failures FROM range({epoch + 1})")
+        for _ in range(2):
+            table.upsert(spark, rows, S.epoch_key(epoch))
+    assert current_version(spark, table.location, "folded") is not None
+    assert [tuple(r)[1:] for r in S.read_hourly_fetch_counts(spark, table).collect()] == [(15, 5, 6)]
