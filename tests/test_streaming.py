@@ -243,3 +243,18 @@ def test_replayed_deliveries_are_counted_once(spark, scratch_dir):
             table.upsert(spark, rows, S.epoch_key(epoch))
     assert current_version(spark, table.location, "folded") is not None
     assert [tuple(r)[1:] for r in S.read_hourly_fetch_counts(spark, table).collect()] == [(15, 5, 6)]
+
+
+def test_bodies_of_one_row_group_are_parsed_by_many_tasks(spark, sf0001, scratch_dir):
+    reports.api_responses(spark, sf0001).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    raw = AppendTable(f"{scratch_dir}/raw", RAW_SCHEMA)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in before:
+        spark.conf.set(key, "1024")  # many splits, of which one holds the row group
+    try:
+        S.start_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", raw,
+                       AppendTable(f"{scratch_dir}/rejects", QUARANTINE_SCHEMA)).awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(S.streamed_rows(spark, raw).inputFiles()) > 1
