@@ -17,73 +17,78 @@ from skyledger.schemas import (BOUNDED_TEXT_COLUMNS, DATA_FIELDS, KNOWN_PAYLOAD_
                                MAX_TEXT_LENGTH, Field)
 
 _V = "_body"
+_FRAMED = "_framed"
 
 
-def _whole_object(text: Column) -> Column:
+def _framed(text: Column) -> Column:
+    """The text parsed as the first item of a list whose second is the text's own hash."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _whole_object(text: Column, framed: Column) -> Column:
     """The text as a variant if it is one JSON object, with white space around it at most.
 
-    The parser ignores what follows a complete value, so the text is parsed as the first
-    item of a list whose second is the text's own hash. Only if the parser has read the
-    whole text, and found a single value in it, is the hash in its place.
+    The parser ignores what follows a complete value. Only if it has read the whole
+    text, and found a single value in it, is the hash in its place in ``framed``.
     """
-    mark = F.xxhash64(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    alone = F.try_variant_get(framed, "$[1]", "bigint") == mark
+    alone = F.try_variant_get(framed, "$[1]", "bigint") == F.xxhash64(text)
     return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def parse_payloads(df: DataFrame, col: str = "payload") -> DataFrame:
-    """Adds the parsed body as a variant column ``_body`` (NULL when not one JSON object)."""
-    return df.withColumn(_V, _whole_object(F.col(col)))
+    """Adds the parsed body as a variant column ``_body`` (NULL when not one JSON object).
+
+    The framed text is a column of its own, else it would be parsed for the test and again for the body.
+    """
+    framed = df.withColumn(_FRAMED, _framed(F.col(col)))
+    return framed.withColumn(_V, _whole_object(F.col(col), F.col(_FRAMED))).drop(_FRAMED)
 
 
 def is_complete_object(col: str = "payload") -> Column:
     """True when the text is one complete JSON object."""
-    return _whole_object(F.col(col)).isNotNull()
+    return _whole_object(F.col(col), _framed(F.col(col))).isNotNull()
 
 
 def _leaf(f: Field) -> str:
     return f"_t_{f.raw}"
 
 
+def _value(f: Field) -> str:
+    return f"_v_{f.raw}"
+
+
 _DESC_VARIANT = "_desc_variant"
-_BARRIER = "_input_partition"
 _DESC_ITEMS = "_desc_items"
 
+_LEAF_FIELDS = [f for f in DATA_FIELDS if f.kind != "description"]
+_VALUE_FIELDS = [f for f in _LEAF_FIELDS if f.kind != "text"]
 
-def with_leaves(parsed: DataFrame) -> DataFrame:
-    """Extracts every leaf of the body once: its text, and for the description
-    list also the raw variant and the list of strings.
 
-    The projection carries ``spark_partition_id()``, which is not
-    deterministic, so the optimizer does not push later filters below it; a
-    pushed filter would parse the body again for every leaf it reads.
+def with_leaves(parsed: DataFrame) -> DataFrame:
+    """Extracts every leaf of the body once: its text and the number or time it
+    stands for, and for the description list the raw variant and the list of strings.
     """
     desc = next(f for f in DATA_FIELDS if f.kind == "description")
-    leaves = [F.try_variant_get(F.col(_V), f.path, "string").alias(_leaf(f))
-              for f in DATA_FIELDS if f.kind != "description"]
+    leaves = [F.try_variant_get(F.col(_V), f.path, "string").alias(_leaf(f)) for f in _LEAF_FIELDS]
     leaves.append(F.try_variant_get(F.col(_V), desc.path, "variant").alias(_DESC_VARIANT))
-    leaves.append(F.spark_partition_id().alias(_BARRIER))
-    return parsed.select("*", *leaves).withColumn(
-        _DESC_ITEMS, F.try_variant_get(F.col(_DESC_VARIANT), "$", "array<string>"))
+    values = [(P.parse_local_time if f.kind == "time" else P.to_number)(F.col(_leaf(f))).alias(_value(f))
+              for f in _VALUE_FIELDS]
+    values.append(F.try_variant_get(F.col(_DESC_VARIANT), "$", "array<string>").alias(_DESC_ITEMS))
+    return parsed.select("*", *leaves).select("*", *values)
 
 
 def _typed(f: Field) -> Column:
     if f.kind == "description":
         return P.join_descriptions(F.col(_DESC_ITEMS))
-    text = F.col(_leaf(f))
     if f.kind == "text":
-        return text
-    if f.kind == "coordinate":
-        return P.to_coordinate(text)
-    if f.kind == "time":
-        return P.parse_local_time(text)
-    if f.kind == "measure":
-        return P.to_measure(text)
+        return F.col(_leaf(f))
+    value = F.col(_value(f))
+    if f.kind in ("coordinate", "time", "measure"):
+        return value
     if f.kind == "rounded":
-        return P.to_rounded_int(text)
+        return P.to_rounded_int(value)
     if f.kind == "index":
-        return P.to_index(text)
+        return P.to_index(value)
     raise ValueError(f.kind)
 
 
@@ -92,11 +97,11 @@ def _problem(f: Field) -> Column | None:
         return P.descriptions_are_bad(F.col(_DESC_VARIANT), F.col(_DESC_ITEMS))
     text = F.col(_leaf(f))
     if f.kind == "coordinate":
-        return P.coordinate_is_bad(text)
+        return P.coordinate_is_bad(text, F.col(_value(f)))
     if f.kind in ("measure", "rounded", "index"):
-        return P.number_is_bad(text)
+        return P.number_is_bad(text, F.col(_value(f)))
     if f.kind == "time":
-        return P.local_time_is_bad(text)
+        return P.local_time_is_bad(text, F.col(_value(f)))
     if f.kind == "text" and f.raw in BOUNDED_TEXT_COLUMNS:
         return P.text_too_long(text, MAX_TEXT_LENGTH)
     return None
@@ -105,7 +110,10 @@ def _problem(f: Field) -> Column | None:
 def rejection_reason(status_col: str = "status_code", payload_col: str = "payload") -> Column:
     """Why a landed response cannot be loaded, or NULL when it can.
 
-    Expects the columns added by ``parse_payloads`` and ``with_leaves``.
+    Expects the columns added by ``parse_payloads`` and ``with_leaves``.  The reason
+    depends on ``spark_partition_id()``, which is not deterministic, so the optimizer
+    does not push later filters below it; a pushed filter would parse the body again
+    for every leaf it reads.
     """
     checks: list[tuple[Column, str]] = [
         (F.col(status_col).isNull() | (F.col(status_col) != 200), "http status not 200"),
@@ -117,13 +125,18 @@ def rejection_reason(status_col: str = "status_code", payload_col: str = "payloa
         if bad is not None:
             checks.append((F.coalesce(bad, F.lit(False)), f"invalid {f.label}"))
     reason = F.coalesce(*[F.when(cond, F.lit(text)) for cond, text in checks])
-    # Referencing the barrier column keeps it, and so keeps filters on the
-    # reason above the leaf projection (see ``with_leaves``).
-    return F.when(F.col(_BARRIER) >= 0, reason)
+    return F.when(F.spark_partition_id() >= 0, reason)
+
+
+_HELPERS = [_V, _DESC_VARIANT, _DESC_ITEMS, *map(_leaf, _LEAF_FIELDS), *map(_value, _VALUE_FIELDS)]
 
 
-_HELPERS = [_V, _DESC_VARIANT, _DESC_ITEMS, _BARRIER] + [_leaf(f) for f in DATA_FIELDS
-                                               if f.kind != "description"]
+def _planned_partitions(df: DataFrame) -> int:
+    """Partitions into which the plan deals its rows, told without running it; 0 when only its scan decides."""
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    return plan.outputPartitioning().numPartitions()
 
 
 def spread_for_parsing(responses: DataFrame) -> DataFrame:
@@ -131,12 +144,13 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
 
     Parsing bodies is CPU-bound and costs far more than moving them once; an
     input already split at least as finely as the cluster's parallelism is
-    left alone, so large inputs pay no extra shuffle.
+    left alone, so large inputs pay no extra shuffle.  The splits of a scan are
+    counted; those of a shuffle are planned, as counting them would run it.
     """
     if responses.isStreaming:
         return responses
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
+    if (_planned_partitions(responses) or responses.rdd.getNumPartitions()) >= cores:
         return responses
     return responses.repartition(cores)
 
@@ -157,7 +171,8 @@ def optional_columns(fields: tuple[Field, ...]) -> list[Column]:
     found = []
     for f in fields:
         text = F.try_variant_get(F.col(_V), f.path, "string")
-        value = text if f.kind == "text" else F.when(P.is_finite_number_text(text), P.to_measure(text))
+        number = P.to_number(text)
+        value = text if f.kind == "text" else F.when(P.is_finite(number), number)
         found.append(value.cast(f.dtype).alias(f.raw))
     return found
 

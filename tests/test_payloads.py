@@ -114,6 +114,9 @@ def test_error_body_gives_all_nulls(spark):
     changed("current.temperature", "warm"),
     changed("current.temperature", "nan"),
     changed("current.temperature", "Infinity"),
+    changed("current.temperature", "1e999"),
+    changed("location.lat", "-1e999"),
+    changed("location.localtime", "2025-01-15 24:00"),
     changed("location.localtime", "2025-01-15 14:30:00"),
     changed("location.localtime", "2025-02-30 10:00"),
     changed("current.weather_descriptions", ["Fog", None]),
@@ -168,6 +171,28 @@ def test_round_trip_is_lossless(spark, sf001):
     assert expected.exceptAll(back).count() == 0
 
 
+def test_a_body_is_parsed_once_and_each_number_read_once(spark, sf0001):
+    from skyledger.plans import reports
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = reports.flatten_payloads(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("parseJson(") == 1
+    assert plan.count("RLIKE(_t_current_temperature_celsius") == 1
+    assert plan.count("RLIKE(_t_observation_timestamp") == 1
+
+
+def test_planning_a_round_trip_runs_nothing(spark, sf0001):
+    from skyledger.plans import runs
+    spark.sparkContext.setJobGroup("planning", "build the round trip only")
+    try:
+        runs.payload_roundtrip(spark, sf0001)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
 def test_white_space_around_a_body_is_ignored(spark):
     row, reason = one(spark, "\t" + json.dumps(BASE) + "\r\n")
     assert reason is None and row == BASE_ROW
