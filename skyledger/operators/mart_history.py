location_summary_history: find the survivors once, join nothing

Symptom: 120,000 stored rows (6 MB) shuffled 54 MB written and 65 MB read, and took 6339 CPU seconds a GB.
Evidence: deduplication ran again for the times of replaced rows, which were then joined to every version; means were rounded once per version, though most versions repeat the one before.
Fix: one pass turns each surviving row into what it adds, keeps and takes away, so the join is gone; means are rounded once per change of a place.
Effect: at 1 GB of input CPU 1387 -> 1230 s, shuffle 4.58 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.96 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3746 -> 2998 s, shuffle 26.41 -> 19.81 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.54 GB, longest task 25 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1999 -> 1085 s, shuffle 7.83 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.09 GB, longest task 19 -> 36 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -44,31 +44,29 @@ def location_summary_history(raw: DataFrame) -> DataFrame:
     midnight from the one after the first stored row to the one after the last."""
     rows = summary.correct_default(survivors(raw))
     measures = [F.col(m).try_cast(summary.EXACT_SUM).alias(m) for m in MEAN_MEASURES]
-    added = rows.select(*PLACE_KEY, F.col("valid_from").alias("at"), F.lit(1).alias("sign"), *measures,
-                        F.when(F.col("valid_to").isNull(), F.col("observation_timestamp")).alias("latest"))
-    taken = rows.where("valid_to IS NOT NULL").select(
-        *PLACE_KEY, F.col("valid_to").alias("at"), F.lit(-1).alias("sign"), *measures, F.lit(None).cast("timestamp_ntz").alias("latest"))
+    # A row that a later refresh replaces has a line for each refresh that keeps it, and one for the refresh that
+    # takes it away: its time counts only while it is kept.
+    lines = rows.select(*PLACE_KEY, "valid_from", "valid_to", "observation_timestamp", *measures,
+                        F.explode_outer(F.sequence("valid_from", F.coalesce("valid_to", "valid_from"), F.expr(_DAY))).alias("at"))
+    lines = lines.withColumns({
+        "sign": F.when(F.col("at").eqNullSafe(F.col("valid_from")), 1).when(F.col("at") == F.col("valid_to"), -1).otherwise(0),
+        "latest": F.when(F.col("valid_to").isNull(), F.col("observation_timestamp")),
+        "replaced_latest": F.when(F.col("at") < F.col("valid_to"), F.col("observation_timestamp"))})
     totals = [F.sum(F.col("sign") * F.col(m)).cast(summary.EXACT_SUM).alias(f"sum_{m}") for m in MEAN_MEASURES]
     counts = [F.sum(F.when(F.col(m).isNotNull(), F.col("sign"))).alias(f"count_{m}") for m in MEAN_MEASURES]
-    changes = added.unionByName(taken).groupBy(*PLACE_KEY, "at").agg(
-        *totals, *counts, F.sum("sign").alias("record_count"), F.max("latest").alias("latest"))
+    changes = lines.groupBy(*PLACE_KEY, "at").agg(*totals, *counts, F.sum("sign").alias("record_count"),
+                                                  F.max("latest").alias("latest"), F.max("replaced_latest").alias("replaced_latest"))
 
     in_order = Window.partitionBy(*PLACE_KEY).orderBy("at")
     running = [F.sum(c).over(in_order).alias(c) for c in changes.columns if c.startswith(("sum_", "count_")) or c == "record_count"]
     last = raw.agg(F.max(refresh_after("created_at"))).scalar()
-    states = changes.select(*PLACE_KEY, "at", *running, F.max("latest").over(in_order).alias("latest"),
+    states = changes.select(*PLACE_KEY, "at", "replaced_latest", *running, F.max("latest").over(in_order).alias("latest"),
                             (F.lead("at").over(in_order) - F.expr(_DAY)).alias("until")).where("record_count > 0")
-    versions = states.withColumn("published_at", F.explode(F.sequence("at", F.coalesce("until", last), F.expr(_DAY))))
-
-    # The latest time of rows that a later refresh replaces counts only while they are kept.
-    replaced = rows.where("valid_to IS NOT NULL").select(
-        *[F.col(c).alias(f"of_{c}") for c in PLACE_KEY], "observation_timestamp",
-        F.explode(F.sequence("valid_from", F.col("valid_to") - F.expr(_DAY), F.expr(_DAY))).alias("on"))
-    replaced = replaced.groupBy(*[f"of_{c}" for c in PLACE_KEY], "on").agg(F.max("observation_timestamp").alias("replaced_latest"))
-    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in PLACE_KEY]
+    # The means hold until the next change of the place, so they are made before the days between are filled in.
     means = [round_mean(F.col(f"sum_{m}").cast("double") / F.nullif(F.col(f"count_{m}"), F.lit(0))).alias(f"avg_{m}") for m in MEAN_MEASURES]
-    return versions.join(replaced, [F.col("published_at") == F.col("on"), *same], "left").select(
-        "published_at", *PLACE_KEY, *means, F.greatest("latest", "replaced_latest").alias("last_observed_at"), "record_count")
+    marts = states.select("at", "until", *PLACE_KEY, *means, F.greatest("latest", "replaced_latest").alias("last_observed_at"), "record_count")
+    versions = marts.withColumn("published_at", F.explode(F.sequence("at", F.coalesce("until", last), F.expr(_DAY))))
+    return versions.select("published_at", *[c for c in marts.columns if c not in ("at", "until")])
 
 
 def publish_history(raw: DataFrame, history: AppendTable) -> int:

@@ -58,3 +58,18 @@ def test_stored_versions_never_change(spark, scratch_dir):
     assert added > 0 and len(after) == first + added and set(before) <= set(after)
     assert_same_rows(after, rows_of(mart_history.location_summary_history(raw)))
     assert mart_history.publish_history(raw.limit(0), history) == 0
+
+
+def test_survivors_are_found_once_and_versions_join_nothing(spark, sf0001):
+    plan = mart_history.location_summary_history(reports.raw_history(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 1
+    assert "Join" not in plan
+
+
+def test_rows_without_a_storage_time_count_in_every_version(spark):
+    def row(i, minute, stored):
+        values = {"location_name": "Pune", "observation_timestamp": dt.datetime(2025, 1, 1, 9, minute), "current_temperature_celsius": float(i)}
+        return (i, *(values.get(f.raw) for f in DATA_FIELDS), stored)
+    raw = spark.createDataFrame([row(1, 1, None), row(4, 2, dt.datetime(2025, 2, 1, 5)), row(2, 2, dt.datetime(2025, 2, 3, 5))], RAW_SCHEMA)
+    got = mart_history.location_summary_history(raw).select("published_at", "avg_temperature_c", "record_count").collect()
+    assert sorted((r[0].day, float(r[1]), r[2]) for r in got) == [(2, 2.5, 2), (3, 2.5, 2), (4, 1.5, 2)]
