@@ -258,3 +258,20 @@ def test_bodies_of_one_row_group_are_parsed_by_many_tasks(spark, sf0001, scratch
         for key, value in before.items():
             spark.conf.set(key, value)
     assert len(S.streamed_rows(spark, raw).inputFiles()) > 1
+
+
+def test_the_span_of_a_batch_is_noted_while_it_is_written(spark, scratch_dir):
+    rows = spark.sql("SELECT 'A' location_name, timestamp_ntz'2025-03-01 12:00:00' observation_timestamp").select(
+        "*", F.lit(1).alias("response_id"), F.lit(1).alias("landed_at"), *[F.lit(None).cast("string").alias(c) for c in DATA_COLUMNS[1:] if c != "observation_timestamp"])
+    firsts = S.first_delivery_table(f"{scratch_dir}/f", buckets=1)
+
+    def jobs_of(group, act):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            act()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    stored = jobs_of("store", lambda: (firsts.upsert(spark, S._first_delivery(rows), "e0"), firsts.rows(spark)))
+    assert jobs_of("touch", lambda: S._touched_days(spark, S._first_delivery(rows), firsts, "e0")) == stored
